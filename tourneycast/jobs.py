@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourneycast.functions import edition_year, era_bin, stage_label, stage_ordinal
+from tourneycast.functions import edition_year, era_bin, stage_label
+from tourneycast.functions import stage_ordinal as stage_ordinal_of
 from tourneycast.operators import careers, quality, rollups
 from tourneycast.operators.scope import in_scope_editions, scope_rows
 from tourneycast.plans import panel as P
@@ -29,9 +30,13 @@ def _full_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # Scope and scalar views -------------------------------------------------------
 
+SCOPE_COLUMNS = ["appearance_id", "tournament_id", "match_id", "team_id", "team_name",
+                 "goals_for", "goals_against", "year"]
+
+
 def edition_scope(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope appearance rows, each appearance once, with the edition year."""
-    return _scoped_apps(open_feeds(spark, folder))
+    return _scoped_apps(open_feeds(spark, folder)).select(*SCOPE_COLUMNS)
 
 
 def edition_year_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +51,9 @@ def edition_year_parse(spark: SparkSession, folder: str) -> DataFrame:
     return ids.select("tournament_id", year.alias("year"), year.isNotNull().alias("parse_ok"))
 
 
-def stage_ordinal_codes(spark: SparkSession, folder: str) -> DataFrame:
+def stage_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     """Stage ordinal and label of every in-scope appearance."""
-    num = stage_ordinal("stage_name")
+    num = stage_ordinal_of("stage_name")
     return (_scoped_apps(open_feeds(spark, folder))
             .select("appearance_id", "stage_name", num.alias("stage_num"),
                     stage_label(num).alias("stage_label")))

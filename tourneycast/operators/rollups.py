@@ -134,3 +134,89 @@ def stage_reached(apps: DataFrame) -> DataFrame:
                     .when(F.col("_won_final"), F.lit(CHAMPION_ORDINAL))
                     .otherwise(F.col("_best")).cast("int").alias("stage_num"))
             .withColumn("stage_label", stage_label("stage_num")))
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------
+
+def _stage_case_sql(col: str) -> str:
+    from tourneycast.functions import STAGE_ORDINALS
+    arms = " ".join(f"WHEN '{k}' THEN {v}" for k, v in STAGE_ORDINALS.items())
+    return f"CASE {col} {arms} ELSE 0 END"
+
+
+def _label_case_sql(col: str) -> str:
+    from tourneycast.functions import STAGE_LABELS
+    arms = " ".join(f"WHEN {i} THEN '{lab}'" for i, lab in enumerate(STAGE_LABELS))
+    return f"CASE {col} {arms} END"
+
+
+STAGE_NUM_SQL = _stage_case_sql("stage_name")
+
+ROLLUPS_SQL = """
+totals AS (
+  SELECT tournament_id, team_id, team_name, year,
+    CAST(coalesce(sum(goals_for), 0) AS BIGINT) AS total_goals,
+    CAST(coalesce(sum(goals_against), 0) AS BIGINT) AS goals_against,
+    CAST(count(match_id) AS BIGINT) AS matches_played,
+    CAST(coalesce(sum(win), 0) AS BIGINT) AS wins,
+    CAST(coalesce(sum(lose), 0) AS BIGINT) AS losses,
+    CAST(coalesce(sum(draw), 0) AS BIGINT) AS draws,
+    CAST(coalesce(sum(penalty_shootout), 0) AS BIGINT) AS pen_shootouts,
+    CAST(coalesce(sum(extra_time), 0) AS BIGINT) AS extra_time_matches,
+    CAST(coalesce(sum(goal_differential), 0) AS BIGINT) AS goal_diff,
+    CAST(coalesce(sum(home_team), 0) AS BIGINT) AS home_matches,
+    CAST(coalesce(sum(knockout_stage), 0) AS BIGINT) AS knockout_matches,
+    avg(goals_for) AS avg_goals_per_match,
+    avg(goals_against) AS avg_conceded
+  FROM apps WHERE team_name IS NOT NULL
+  GROUP BY tournament_id, team_id, team_name, year),
+opp AS (
+  SELECT tournament_id, opponent_id AS team_id, avg(goals_for) AS opponent_avg_goals_scored
+  FROM apps GROUP BY tournament_id, opponent_id),
+conc AS (
+  SELECT tournament_id, team_id AS opponent_id, avg(goals_against) AS opp_avg_conceded
+  FROM apps GROUP BY tournament_id, team_id),
+lookup AS (
+  SELECT a.appearance_id, a.tournament_id, a.team_id, a.opponent_id, c.opp_avg_conceded
+  FROM apps a LEFT JOIN conc c
+    ON a.tournament_id = c.tournament_id AND a.opponent_id = c.opponent_id),
+sched AS (
+  SELECT tournament_id, team_id, avg(opp_avg_conceded) AS schedule_difficulty
+  FROM lookup GROUP BY tournament_id, team_id),
+gp AS (
+  SELECT tournament_id, team_id, year,
+    CAST(coalesce(count_if(penalty = 0), 0) AS BIGINT) AS open_play_goals,
+    CAST(coalesce(sum(penalty), 0) AS BIGINT) AS pen_goals,
+    CAST(coalesce(count_if(minute_regulation >= 75), 0) AS BIGINT) AS late_goals,
+    CAST(coalesce(count_if(minute_regulation <= 20), 0) AS BIGINT) AS early_goals,
+    CAST(coalesce(count_if(contains(match_period, 'extra time')), 0) AS BIGINT) AS et_goals,
+    avg(minute_regulation) AS avg_goal_minute
+  FROM goals_s WHERE own_goal = 0 GROUP BY tournament_id, team_id, year),
+pk AS (
+  SELECT team_id, year, CAST(count(converted) AS BIGINT) AS pk_attempts,
+    CAST(coalesce(sum(converted), 0) AS BIGINT) AS pk_scored,
+    CASE WHEN count(converted) > 0
+         THEN CAST(coalesce(sum(converted), 0) AS DOUBLE) / count(converted) END AS pk_rate
+  FROM kicks_s GROUP BY team_id, year),
+st AS (
+  SELECT tournament_id, team_id,
+    CAST(CASE WHEN bool_or(stage_name = 'final' AND lose = 1) THEN 5
+              WHEN bool_or(stage_name = 'final' AND win = 1) THEN 6
+              ELSE max(""" + STAGE_NUM_SQL + """) END AS INTEGER) AS stage_num
+  FROM apps GROUP BY tournament_id, team_id)
+"""
+
+TEAM_EDITION_TOTALS_SQL = "SELECT * FROM totals"
+OPPONENT_SCORING_SQL = "SELECT * FROM opp"
+OPPONENT_CONCEDED_LOOKUP_SQL = "SELECT * FROM lookup"
+SCHEDULE_DIFFICULTY_SQL = "SELECT * FROM sched"
+GOAL_PROFILE_SQL = "SELECT * FROM gp"
+SHOOTOUT_STATS_SQL = "SELECT * FROM pk"
+STAGE_REACHED_SQL = ("SELECT tournament_id, team_id, stage_num, "
+                     + _label_case_sql("stage_num") + " AS stage_label FROM st")
+
+
+def with_rollups_sql(select: str) -> str:
+    """A full statement: scoped feeds and rollup CTEs, then `select`."""
+    from tourneycast.operators.scope import SCOPED_FEEDS_SQL
+    return f"WITH {SCOPED_FEEDS_SQL},\n{ROLLUPS_SQL}\n{select}"

@@ -43,3 +43,28 @@ def scope_rows(feed: DataFrame, tournaments: DataFrame, row_key: str,
 def distinct_rows(feed: DataFrame, row_key: str) -> DataFrame:
     """Whole feed with each row key once (copies are identical rows)."""
     return feed.dropDuplicates([row_key])
+
+
+# Reference SQL (DuckDB dialect) for the scoped, de-duplicated feeds. The
+# archive tables are views under their own names; these CTEs are shared by
+# the reference SQL of the jobs built on top of them.
+_YEARS_SQL = ", ".join(str(y) for y in IN_SCOPE_YEARS)
+_YEAR_SQL = "CAST(NULLIF(regexp_extract({c}, '([0-9]{{4}})', 1), '') AS INTEGER)"
+
+SCOPED_FEEDS_SQL = f"""
+ed AS (SELECT tournament_id FROM tournaments
+       WHERE gender = '{IN_SCOPE_GENDER}' AND year IN ({_YEARS_SQL})),
+apps AS (SELECT DISTINCT ON (appearance_id) *, {_YEAR_SQL.format(c='tournament_id')} AS year
+         FROM team_appearances WHERE tournament_id IN (SELECT tournament_id FROM ed)),
+goals_s AS (SELECT DISTINCT ON (goal_id) *, {_YEAR_SQL.format(c='tournament_id')} AS year
+            FROM goals WHERE tournament_id IN (SELECT tournament_id FROM ed)),
+kicks_s AS (SELECT DISTINCT ON (kick_id) *, {_YEAR_SQL.format(c='tournament_id')} AS year
+            FROM penalty_kicks WHERE tournament_id IN (SELECT tournament_id FROM ed))
+"""
+
+EDITION_SCOPE_SQL = f"""
+WITH {SCOPED_FEEDS_SQL}
+SELECT appearance_id, tournament_id, match_id, team_id, team_name, goals_for,
+       goals_against, year
+FROM apps
+"""

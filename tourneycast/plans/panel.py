@@ -149,3 +149,92 @@ def point_in_time(feeds: Feeds, chunks: int | None = None) -> DataFrame:
                                               F.lit(0.5))))
     return finish_features(hist.drop("_ed_attempts", "_ed_scored",
                                      "_prior_attempts", "_prior_scored"))
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------
+# Built on the rollup CTEs; `hist` is the panel with prior-row aggregates and
+# `feat` the finished feature rows with every null set to 0.
+
+_W = "PARTITION BY team_id ORDER BY year, tournament_id, team_name"
+_PRIOR = f"({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def _hist_select_sql() -> str:
+    parts = [f"CAST(count(*) OVER {_PRIOR} AS BIGINT) AS hist_appearances"]
+    parts += [f"avg({c}) OVER {_PRIOR} AS hist_{c}" for c in HISTORY_COLUMNS]
+    parts += [f"avg(stage_num) OVER {_PRIOR} AS hist_stage_avg",
+              f"max(stage_num) OVER {_PRIOR} AS hist_stage_best",
+              f"stddev_samp(total_goals) OVER {_PRIOR} AS hist_consistency"]
+    parts += [f"lag({c}) OVER ({_W}) AS last_{c}" for c in HISTORY_COLUMNS]
+    parts += [f"lag(stage_num) OVER ({_W}) AS last_stage_num"]
+    return ",\n    ".join(parts)
+
+
+_ERA_SQL = ("CASE WHEN year BETWEEN 1 AND 1970 THEN 0 WHEN year BETWEEN 1971 AND 1990 THEN 1 "
+            "WHEN year BETWEEN 1991 AND 2006 THEN 2 WHEN year BETWEEN 2007 AND 2030 THEN 3 "
+            "ELSE error('year outside era bins') END")
+
+PANEL_SQL = f"""
+panel AS (
+  SELECT t.*, o.opponent_avg_goals_scored, s.schedule_difficulty,
+    coalesce(gp.open_play_goals, 0) AS open_play_goals, coalesce(gp.pen_goals, 0) AS pen_goals,
+    coalesce(gp.late_goals, 0) AS late_goals, coalesce(gp.early_goals, 0) AS early_goals,
+    coalesce(gp.et_goals, 0) AS et_goals, coalesce(gp.avg_goal_minute, 45.0) AS avg_goal_minute,
+    st.stage_num, coalesce(pk.pk_rate, 0.5) AS pk_rate, coalesce(pk.pk_attempts, 0) AS pk_attempts
+  FROM totals t
+  LEFT JOIN opp o USING (tournament_id, team_id)
+  LEFT JOIN sched s USING (tournament_id, team_id)
+  LEFT JOIN (SELECT * EXCLUDE (year) FROM gp) gp USING (tournament_id, team_id)
+  LEFT JOIN st USING (tournament_id, team_id)
+  LEFT JOIN pk USING (team_id, year)),
+hist AS (
+  SELECT *,
+    {_hist_select_sql()}
+  FROM panel),
+feat0 AS (
+  SELECT * REPLACE (coalesce(hist_consistency, 0.0) AS hist_consistency),
+    hist_wins / greatest(hist_appearances, 1) AS hist_win_rate,
+    hist_total_goals / greatest(hist_appearances, 1) AS hist_goal_rate,
+    {_ERA_SQL} AS era,
+    CAST(hist_appearances = 0 AS INTEGER) AS debut,
+    (2 * last_total_goals + hist_total_goals) / 3 AS recent_weighted_goals,
+    (2 * last_stage_num + hist_stage_avg) / 3 AS recent_weighted_stage
+  FROM hist),
+feat AS (
+  SELECT tournament_id, team_id, team_name, year, stage_num,
+    {", ".join(f"coalesce({c}, 0) AS {c}" for c in HISTORY_COLUMNS + ["pk_attempts"]
+               if c not in ("pk_attempts",))},
+    coalesce(pk_attempts, 0) AS pk_attempts_raw,
+    {", ".join(f"CAST(coalesce({c}, 0) AS DOUBLE) AS {c}" for c in FEATURE_COLUMNS if c != "year")}
+  FROM feat0)
+"""
+
+
+def with_panel_sql(select: str) -> str:
+    from tourneycast.operators.rollups import with_rollups_sql
+    return with_rollups_sql(f",\n{PANEL_SQL}\n{select}").replace("\n,\n", ",\n", 1)
+
+
+_KEYS_SQL = "tournament_id, team_id, team_name, year"
+
+PRIOR_MEANS_SQL = (f"SELECT {_KEYS_SQL}, "
+                   + ", ".join(f"hist_{c}" for c in HISTORY_COLUMNS)
+                   + ", hist_stage_avg FROM hist")
+PREVIOUS_VALUES_SQL = (f"SELECT {_KEYS_SQL}, "
+                       + ", ".join(f"CAST(last_{c} AS DOUBLE) AS last_{c}" for c in HISTORY_COLUMNS)
+                       + ", CAST(last_stage_num AS INTEGER) AS last_stage_num FROM hist")
+PRIOR_APPEARANCES_SQL = (f"SELECT {_KEYS_SQL}, CAST(hist_appearances AS INTEGER) AS hist_appearances, "
+                         "CAST(hist_appearances = 0 AS INTEGER) AS debut FROM hist")
+PRIOR_BEST_STAGE_SQL = (f"SELECT {_KEYS_SQL}, CAST(hist_stage_best AS INTEGER) AS hist_stage_best "
+                        "FROM hist")
+PRIOR_CONSISTENCY_SQL = (f"SELECT {_KEYS_SQL}, coalesce(hist_consistency, 0.0) AS hist_consistency "
+                         "FROM hist")
+HISTORY_FEATURES_SQL = (f"SELECT {_KEYS_SQL}, "
+                        + ", ".join(c for c in FEATURE_COLUMNS if c != "year")
+                        + ", CAST(total_goals AS BIGINT) AS total_goals, "
+                        + "CASE stage_num WHEN 0 THEN 'group' WHEN 1 THEN 'roundof32' "
+                        + "WHEN 2 THEN 'roundof16' WHEN 3 THEN 'qf' WHEN 4 THEN 'sf' "
+                        + "WHEN 5 THEN 'runnerup' WHEN 6 THEN 'champion' END AS stage_label FROM feat")
+FEATURE_VECTOR_SQL = (f"SELECT {_KEYS_SQL}, ["
+                      + ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURE_COLUMNS)
+                      + "] AS features FROM feat")
