@@ -14,7 +14,9 @@ from tourneycast.functions import edition_year, era_bin, stage_label
 from tourneycast.functions import stage_ordinal as stage_ordinal_of
 from tourneycast.operators import careers, quality, rollups
 from tourneycast.operators.scope import in_scope_editions, scope_rows
+from tourneycast.plans import forecast as FC
 from tourneycast.plans import panel as P
+from tourneycast.plans import validation as V
 from tourneycast.sources.tables import Feeds, open_feeds
 
 HOLDOUT_YEAR = 2022
@@ -265,3 +267,76 @@ def edition_stage_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def era_scoring_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.era_scoring_summary(_scoped_apps(open_feeds(spark, folder)))
+
+
+# Models -------------------------------------------------------------------------
+
+def _input_key(folder: str) -> tuple:
+    """Identifies one state of the input tables (path, sizes, change times)."""
+    import os
+    stats = []
+    for t in ("tournaments", "team_appearances", "goals", "penalty_kicks", "forecast_roster"):
+        path = f"{folder.rstrip('/')}/{t}.parquet"
+        try:
+            st = os.stat(path)
+            stats.append((t, st.st_size, st.st_mtime_ns))
+        except OSError:
+            stats.append((t, None, None))
+    return (folder.rstrip("/"), tuple(stats))
+
+
+def _regressor_job(name: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return V.regressor_predictions(_full_features(spark, folder), name, _input_key(folder))
+    job.__name__ = name
+    job.__doc__ = f"Fit {name} on editions before {HOLDOUT_YEAR}; predictions for the holdout."
+    return job
+
+
+def _classifier_job(name: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return V.classifier_predictions(_full_features(spark, folder), name, _input_key(folder))
+    job.__name__ = name
+    job.__doc__ = f"Fit {name} on editions before {HOLDOUT_YEAR}; class probabilities for the holdout."
+    return job
+
+
+gbt_sampled_regressor = _regressor_job("gbt_sampled_regressor")
+gbt_leaf_regressor = _regressor_job("gbt_leaf_regressor")
+gbt_regressor = _regressor_job("gbt_regressor")
+ridge_regressor = _regressor_job("ridge_regressor")
+gbt_sampled_classifier = _classifier_job("gbt_sampled_classifier")
+gbt_balanced_classifier = _classifier_job("gbt_balanced_classifier")
+gbt_binned_classifier = _classifier_job("gbt_binned_classifier")
+forest_classifier = _classifier_job("forest_classifier")
+
+
+def goals_ensemble_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The four goal regressors and their blend on the holdout rows."""
+    return V.goals_validation(_full_features(spark, folder), _input_key(folder))
+
+
+def stage_ensemble_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """The soft vote of the four stage classifiers on the holdout rows."""
+    return V.stage_validation(_full_features(spark, folder), _input_key(folder))
+
+
+def holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Member, blend, vote and composite accuracy on the holdout edition year."""
+    return V.holdout_report(spark, _full_features(spark, folder), _input_key(folder))
+
+
+def refit_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain all eight members on every feature row; one summary row each."""
+    full = _full_features(spark, folder)
+    return FC.refit_summary(spark, FC.refit_all(full, _input_key(folder)))
+
+
+def tournament_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Goals and stage for every roster entry; also writes the forecast CSV."""
+    return FC.tournament_forecast(spark, open_feeds(spark, folder), _input_key(folder), out_dir)
+
+
+def forecast_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whole run: panel table, holdout report, refit and forecast CSV."""
+    return FC.forecast_run(spark, open_feeds(spark, folder), _input_key(folder), out_dir)
