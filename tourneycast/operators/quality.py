@@ -168,3 +168,99 @@ def era_scoring_summary(apps: DataFrame) -> DataFrame:
             .select("era", "editions", "matches", "goals",
                     safe_divide("goals", "matches").alias("goals_per_match"),
                     safe_divide("_et_matches", "matches").alias("extra_time_share")))
+
+
+# Reference SQL (DuckDB dialect) ----------------------------------------------
+
+_YEAR = "CAST(NULLIF(regexp_extract(tournament_id, '([0-9]{4})', 1), '') AS INTEGER)"
+_KNOWN = ", ".join(f"'{s}'" for s in STAGE_ORDINALS)
+
+
+def _feed_report_sql(table: str, key: str, rules: dict[str, str]) -> str:
+    extra = "".join(f", CAST(coalesce(count_if({cond}), 0) AS BIGINT) AS {name}"
+                    for name, cond in rules.items())
+    names = ["repeated_row", "unlisted_tournament", "no_year", *rules]
+    unpivot = " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{n}' AS rule, CAST({n} AS BIGINT) AS violations FROM c_{table}"
+        for n in names)
+    return (f"c_{table} AS (SELECT CAST(count(*) - count(DISTINCT {key}) AS BIGINT) AS repeated_row, "
+            f"CAST(count_if(tournament_id NOT IN (SELECT tournament_id FROM tournaments)) AS BIGINT) "
+            f"AS unlisted_tournament, CAST(count_if({_YEAR} IS NULL) AS BIGINT) AS no_year{extra} "
+            f"FROM {table})", unpivot)
+
+
+def _input_validation_sql() -> str:
+    parts = [
+        _feed_report_sql("team_appearances", "appearance_id", {
+            "null_team_name": "team_name IS NULL", "null_match_id": "match_id IS NULL",
+            "unknown_stage": f"stage_name IS NULL OR stage_name NOT IN ({_KNOWN})",
+            "null_result": "win IS NULL OR lose IS NULL OR draw IS NULL",
+            "bad_result": "win IS NOT NULL AND lose IS NOT NULL AND draw IS NOT NULL "
+                          "AND win + lose + draw <> 1",
+            "bad_difference": "goal_differential <> goals_for - goals_against"}),
+        _feed_report_sql("goals", "goal_id", {
+            "null_minute": "minute_regulation IS NULL", "null_own_goal": "own_goal IS NULL"}),
+        _feed_report_sql("penalty_kicks", "kick_id", {"null_converted": "converted IS NULL"}),
+    ]
+    return ("WITH " + ", ".join(p[0] for p in parts) + "\n"
+            + " UNION ALL ".join(p[1] for p in parts))
+
+
+INPUT_VALIDATION_REPORT_SQL = _input_validation_sql()
+
+MIRROR_CONSISTENCY_SQL = """
+WITH a AS (SELECT DISTINCT ON (appearance_id) * FROM team_appearances WHERE match_id IS NOT NULL),
+j AS (SELECT coalesce(a.match_id, m.match_id) AS match_id, a.team_id, a.opponent_id, a.goals_for,
+             a.goals_against, m.home_team_id, m.away_team_id, m.home_team_score, m.away_team_score,
+             m.match_id IS NOT NULL AS listed
+      FROM a FULL OUTER JOIN matches m ON a.match_id = m.match_id),
+g AS (SELECT match_id, CAST(count(team_id) AS BIGINT) AS appearance_rows, bool_or(listed) AS listed,
+        count_if(team_id = home_team_id AND opponent_id = away_team_id) AS home_rows,
+        count_if(team_id = away_team_id AND opponent_id = home_team_id) AS away_rows,
+        count_if((team_id = home_team_id AND opponent_id = away_team_id
+                  AND (goals_for <> home_team_score OR goals_against <> away_team_score))
+              OR (team_id = away_team_id AND opponent_id = home_team_id
+                  AND (goals_for <> away_team_score OR goals_against <> home_team_score))) AS bad
+      FROM j GROUP BY match_id),
+i AS (SELECT match_id,
+        CASE WHEN NOT listed THEN 'unknown_match' WHEN appearance_rows <> 2 THEN 'row_count'
+             WHEN coalesce(home_rows, 0) <> 1 OR coalesce(away_rows, 0) <> 1 THEN 'teams'
+             WHEN coalesce(bad, 0) > 0 THEN 'score' END AS issue, appearance_rows FROM g)
+SELECT * FROM i WHERE issue IS NOT NULL"""
+
+GOAL_RECONCILIATION_SQL = """
+WITH s AS (SELECT match_id, team_id, max(goals_for) AS goals_for
+           FROM (SELECT DISTINCT ON (appearance_id) * FROM team_appearances)
+           WHERE match_id IS NOT NULL GROUP BY match_id, team_id),
+c AS (SELECT match_id, team_id, count(*) AS goal_rows
+      FROM (SELECT DISTINCT ON (goal_id) * FROM goals) WHERE match_id IS NOT NULL
+      GROUP BY match_id, team_id)
+SELECT s.match_id, s.team_id, s.goals_for, CAST(coalesce(c.goal_rows, 0) AS BIGINT) AS goal_rows,
+       s.goals_for = coalesce(c.goal_rows, 0) AS agrees
+FROM s LEFT JOIN c ON s.match_id = c.match_id AND s.team_id = c.team_id"""
+
+TEAM_NAME_HISTORY_SQL = f"""
+WITH a AS (SELECT DISTINCT ON (appearance_id) *, {_YEAR} AS year FROM team_appearances),
+p AS (SELECT team_id, team_name, min(year) AS first_year, max(year) AS last_year,
+             CAST(count(DISTINCT tournament_id) AS BIGINT) AS editions,
+             CAST(count(*) AS BIGINT) AS appearances
+      FROM a WHERE team_name IS NOT NULL GROUP BY team_id, team_name)
+SELECT *, CAST(count(*) OVER (PARTITION BY team_id) AS BIGINT) AS names_for_id FROM p"""
+
+TEAM_CODE_CONFLICTS_SQL = """
+SELECT team_code, list_sort(list(DISTINCT team_id)) AS team_ids,
+       list_sort(list(DISTINCT team_name)) AS names
+FROM teams WHERE team_code IS NOT NULL
+GROUP BY team_code HAVING count(DISTINCT team_id) >= 2"""
+
+ERA_SCORING_SUMMARY_SQL = """
+SELECT era, CAST(count(DISTINCT tournament_id) AS BIGINT) AS editions,
+       CAST(count(DISTINCT match_id) AS BIGINT) AS matches,
+       CAST(coalesce(sum(g), 0) AS BIGINT) AS goals,
+       coalesce(sum(g), 0) / count(DISTINCT match_id) AS goals_per_match,
+       count(DISTINCT CASE WHEN et THEN match_id END) / count(DISTINCT match_id) AS extra_time_share
+FROM (SELECT CASE WHEN year <= 1970 THEN 0 WHEN year <= 1990 THEN 1 WHEN year <= 2006 THEN 2
+                  ELSE 3 END AS era, tournament_id, match_id,
+             sum(goals_for) AS g, bool_or(extra_time = 1) AS et
+      FROM apps GROUP BY 1, tournament_id, match_id)
+GROUP BY era"""

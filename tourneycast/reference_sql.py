@@ -7,7 +7,7 @@ under their own names, and states what the Spark job of the same name in
 
 from __future__ import annotations
 
-from tourneycast.operators import careers, rollups
+from tourneycast.operators import careers, quality, rollups
 from tourneycast.operators.scope import EDITION_SCOPE_SQL
 from tourneycast.plans import panel
 
@@ -40,4 +40,10 @@ def all_sql() -> dict[str, str]:
         "template_align": p(careers.TEMPLATE_ALIGN_SQL),
     })
     out["roster_row_ids"] = careers.ROSTER_ROW_IDS_SQL
+    out["input_validation_report"] = quality.INPUT_VALIDATION_REPORT_SQL
+    out["mirror_consistency"] = quality.MIRROR_CONSISTENCY_SQL
+    out["goal_reconciliation"] = quality.GOAL_RECONCILIATION_SQL
+    out["team_name_history"] = quality.TEAM_NAME_HISTORY_SQL
+    out["team_code_conflicts"] = quality.TEAM_CODE_CONFLICTS_SQL
+    out["era_scoring_summary"] = r(quality.ERA_SCORING_SUMMARY_SQL)
     return out
