@@ -264,3 +264,12 @@ FROM (SELECT CASE WHEN year <= 1970 THEN 0 WHEN year <= 1990 THEN 1 WHEN year <=
              sum(goals_for) AS g, bool_or(extra_time = 1) AS et
       FROM apps GROUP BY 1, tournament_id, match_id)
 GROUP BY era"""
+
+EDITION_STAGE_DISTRIBUTION_SQL = """
+SELECT e.tournament_id, e.year, CAST(coalesce(c.teams, 0) AS BIGINT) AS teams,
+  """ + ", ".join(f"CAST(coalesce(c.{lab}, 0) AS BIGINT) AS {lab}" for lab in STAGE_LABELS) + """
+FROM (SELECT tournament_id, """ + _YEAR + """ AS year FROM tournaments
+      WHERE tournament_id IN (SELECT tournament_id FROM ed)) e
+LEFT JOIN (SELECT tournament_id, count(*) AS teams, """ + ", ".join(
+    f"count_if(stage_num = {i}) AS {lab}" for i, lab in enumerate(STAGE_LABELS)) + """
+           FROM st GROUP BY tournament_id) c USING (tournament_id)"""

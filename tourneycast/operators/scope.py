@@ -51,9 +51,11 @@ def distinct_rows(feed: DataFrame, row_key: str) -> DataFrame:
 _YEARS_SQL = ", ".join(str(y) for y in IN_SCOPE_YEARS)
 _YEAR_SQL = "CAST(NULLIF(regexp_extract({c}, '([0-9]{{4}})', 1), '') AS INTEGER)"
 
+ED_SQL = (f"SELECT tournament_id FROM tournaments "
+          f"WHERE gender = '{IN_SCOPE_GENDER}' AND year IN ({_YEARS_SQL})")
+
 SCOPED_FEEDS_SQL = f"""
-ed AS (SELECT tournament_id FROM tournaments
-       WHERE gender = '{IN_SCOPE_GENDER}' AND year IN ({_YEARS_SQL})),
+ed AS ({ED_SQL}),
 apps AS (SELECT DISTINCT ON (appearance_id) *, {_YEAR_SQL.format(c='tournament_id')} AS year
          FROM team_appearances WHERE tournament_id IN (SELECT tournament_id FROM ed)),
 goals_s AS (SELECT DISTINCT ON (goal_id) *, {_YEAR_SQL.format(c='tournament_id')} AS year

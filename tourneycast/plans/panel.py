@@ -238,3 +238,24 @@ HISTORY_FEATURES_SQL = (f"SELECT {_KEYS_SQL}, "
 FEATURE_VECTOR_SQL = (f"SELECT {_KEYS_SQL}, ["
                       + ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURE_COLUMNS)
                       + "] AS features FROM feat")
+
+TEMPORAL_SPLIT_SUMMARY_SQL = """
+SELECT s.split, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows, CAST(coalesce(c.teams, 0) AS BIGINT) AS teams,
+       CAST(coalesce(c.editions, 0) AS BIGINT) AS editions, 32 AS features
+FROM (VALUES ('train'), ('holdout')) s(split) LEFT JOIN
+  (SELECT CASE WHEN year < 2022 THEN 'train' ELSE 'holdout' END AS split, count(*) AS rows,
+          count(DISTINCT team_id) AS teams, count(DISTINCT tournament_id) AS editions
+   FROM feat WHERE year <= 2022 GROUP BY 1) c USING (split)"""
+
+_LABEL_SQL = ("CASE stage_num WHEN 0 THEN 'group' WHEN 1 THEN 'roundof32' WHEN 2 THEN 'roundof16' "
+              "WHEN 3 THEN 'qf' WHEN 4 THEN 'sf' WHEN 5 THEN 'runnerup' WHEN 6 THEN 'champion' END")
+
+LABEL_CODEC_SQL = f"""
+SELECT stage_label, CAST(row_number() OVER (ORDER BY stage_label) - 1 AS INTEGER) AS index,
+       CAST(rows AS BIGINT) AS rows
+FROM (SELECT {_LABEL_SQL} AS stage_label, count(*) AS rows FROM feat GROUP BY 1)"""
+
+BALANCED_WEIGHTS_SQL = f"""
+SELECT stage_label, CAST(rows AS BIGINT) AS rows,
+       CAST(sum(rows) OVER () AS DOUBLE) / (count(*) OVER () * rows) AS weight
+FROM (SELECT {_LABEL_SQL} AS stage_label, count(*) AS rows FROM feat WHERE year < 2022 GROUP BY 1)"""

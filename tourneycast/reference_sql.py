@@ -8,7 +8,7 @@ under their own names, and states what the Spark job of the same name in
 from __future__ import annotations
 
 from tourneycast.operators import careers, quality, rollups
-from tourneycast.operators.scope import EDITION_SCOPE_SQL
+from tourneycast.operators.scope import ED_SQL, EDITION_SCOPE_SQL, SCOPED_FEEDS_SQL
 from tourneycast.plans import panel
 
 
@@ -39,6 +39,26 @@ def all_sql() -> dict[str, str]:
         "forecast_feature_rows": p(careers.FORECAST_FEATURE_ROWS_SQL),
         "template_align": p(careers.TEMPLATE_ALIGN_SQL),
     })
+    out["temporal_split_summary"] = p(panel.TEMPORAL_SPLIT_SUMMARY_SQL)
+    out["label_codec"] = p(panel.LABEL_CODEC_SQL)
+    out["balanced_weights"] = p(panel.BALANCED_WEIGHTS_SQL)
+    out["edition_stage_distribution"] = r(quality.EDITION_STAGE_DISTRIBUTION_SQL)
+    out["stage_ordinal"] = (
+        "SELECT appearance_id, stage_name, CAST(" + rollups.STAGE_NUM_SQL + " AS INTEGER) AS stage_num, "
+        "CASE " + rollups.STAGE_NUM_SQL + " WHEN 0 THEN 'group' WHEN 1 THEN 'roundof32' "
+        "WHEN 2 THEN 'roundof16' WHEN 3 THEN 'qf' WHEN 4 THEN 'sf' WHEN 5 THEN 'runnerup' "
+        "WHEN 6 THEN 'champion' END AS stage_label FROM apps")
+    out["stage_ordinal"] = f"WITH {SCOPED_FEEDS_SQL}\n" + out["stage_ordinal"]
+    out["era_bins"] = (
+        "SELECT tournament_id, year, CASE WHEN year BETWEEN 1 AND 1970 THEN 0 "
+        "WHEN year BETWEEN 1971 AND 1990 THEN 1 WHEN year BETWEEN 1991 AND 2006 THEN 2 "
+        "WHEN year BETWEEN 2007 AND 2030 THEN 3 ELSE error('year outside era bins') END AS era "
+        f"FROM tournaments WHERE tournament_id IN (SELECT tournament_id FROM ({ED_SQL}))")
+    out["edition_year_parse"] = (
+        "SELECT tournament_id, CAST(NULLIF(regexp_extract(tournament_id, '([0-9]{4})', 1), '') "
+        "AS INTEGER) AS year, regexp_extract(tournament_id, '([0-9]{4})', 1) <> '' AS parse_ok "
+        "FROM (SELECT tournament_id FROM team_appearances UNION SELECT tournament_id FROM goals "
+        "UNION SELECT tournament_id FROM penalty_kicks) WHERE tournament_id IS NOT NULL")
     out["roster_row_ids"] = careers.ROSTER_ROW_IDS_SQL
     out["input_validation_report"] = quality.INPUT_VALIDATION_REPORT_SQL
     out["mirror_consistency"] = quality.MIRROR_CONSISTENCY_SQL
