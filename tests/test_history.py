@@ -103,3 +103,35 @@ def test_point_in_time_ignores_current_and_later_kicks(spark, tmp_path):
         rows = P.point_in_time(Feeds(spark, str(folder))).orderBy("year").collect()
         out.append([(r.year, r.pk_rate, r.pk_attempts) for r in rows])
     assert out[0] == out[1] == [(1990, 0.5, 0), (1994, 1.0, 1)]
+
+
+def test_point_in_time_edition_under_two_names(spark, tmp_path):
+    """An edition played under two spellings of a name keeps its kicks out of both rows."""
+    T1, T2 = "WCX-1990", "WCX-1994"
+    base = dict(opponent_id="B", goals_against=0, goal_differential=1, extra_time=0,
+                penalty_shootout=0, knockout_stage=0, team_id="A", goals_for=1)
+    apps = make(spark, "team_appearances", [
+        dict(base, appearance_id=1, tournament_id=T1, match_id="M1", team_name="Team A"),
+        dict(base, appearance_id=2, tournament_id=T2, match_id="M2", team_name="Team A"),
+        dict(base, appearance_id=3, tournament_id=T2, match_id="M3", team_name="Team Ay")])
+
+    def kicks(scored_1994):
+        return make(spark, "penalty_kicks", [
+            dict(kick_id=1, tournament_id=T1, match_id="M1", team_id="A", team_name="A",
+                 kick_order=1, converted=1),
+            dict(kick_id=2, tournament_id=T2, match_id="M2", team_id="A", team_name="A",
+                 kick_order=1, converted=scored_1994),
+            dict(kick_id=3, tournament_id=T2, match_id="M3", team_id="A", team_name="A",
+                 kick_order=2, converted=scored_1994)])
+    out = []
+    for scored in (0, 1):
+        folder = tmp_path / f"v{scored}"
+        men_editions(spark, [T1, T2]).write.parquet(str(folder / "tournaments.parquet"))
+        apps.write.parquet(str(folder / "team_appearances.parquet"))
+        make(spark, "goals", []).write.parquet(str(folder / "goals.parquet"))
+        kicks(scored).write.parquet(str(folder / "penalty_kicks.parquet"))
+        rows = P.point_in_time(Feeds(spark, str(folder))).orderBy("year", "team_name").collect()
+        out.append([(r.year, r.team_name, r.pk_rate, r.pk_attempts, r.hist_appearances)
+                    for r in rows])
+    assert out[0] == out[1] == [(1990, "Team A", 0.5, 0, 0), (1994, "Team A", 1.0, 1, 1),
+                                (1994, "Team Ay", 1.0, 1, 2)]

@@ -9,7 +9,7 @@ computed by the skew-safe prefix scan in `operators.prefix`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourneycast.functions import era_bin, guarded_rate, recency_blend
@@ -130,25 +130,42 @@ def point_in_time(feeds: Feeds, chunks: int | None = None) -> DataFrame:
     """Features whose shootout inputs come from earlier editions only.
 
     Kicks are pooled per (tournament_id, team_id) and summed over the
-    team's strictly earlier panel rows, so nothing of the described
-    edition, kicks included, reaches its features.
+    editions of the team's strictly earlier panel rows. A team can have
+    several panel rows in one edition (its name spelled differently), so
+    an edition's kicks are carried by its first row only and taken off
+    again on the edition's later rows: nothing of the described edition,
+    kicks included, reaches its features.
     """
     apps, goals, kicks = scoped_feeds(feeds)
     panel = feature_panel(apps, goals, kicks)
     per_edition = (kicks.groupBy("tournament_id", "team_id")
-                   .agg(F.count("converted").alias("_ed_attempts"),
+                   .agg(F.count("converted").alias("edition_attempts"),
                         F.coalesce(F.sum("converted").cast("bigint"), F.lit(0).cast("bigint"))
-                        .alias("_ed_scored")))
+                        .alias("edition_scored")))
+    # Columns starting with "_" are dropped by the prefix scan, so the
+    # edition's own totals and the later-name flag carry plain names.
+    edition = Window.partitionBy("tournament_id", "team_id")
     panel = (panel.join(per_edition, ["tournament_id", "team_id"], "left")
-             .na.fill(0, subset=["_ed_attempts", "_ed_scored"]))
-    specs = history_specs() + [Prior("_prior_attempts", "sum", "_ed_attempts"),
-                               Prior("_prior_scored", "sum", "_ed_scored")]
+             .na.fill(0, subset=["edition_attempts", "edition_scored"])
+             .withColumn("later_name",
+                         F.col("team_name") != F.min("team_name").over(edition)))
+    zero = F.lit(0).cast("bigint")
+    panel = panel.select(
+        "*", *[F.when(F.col("later_name"), zero).otherwise(F.col(c)).alias(f"_{c}_carried")
+               for c in ("edition_attempts", "edition_scored")])
+    specs = history_specs() + [Prior("prior_attempts", "sum", "_edition_attempts_carried"),
+                               Prior("prior_scored", "sum", "_edition_scored_carried")]
     hist = with_history(panel, specs, chunks)
-    hist = (hist.withColumn("pk_attempts", F.coalesce("_prior_attempts", F.lit(0)))
-            .withColumn("pk_rate", F.coalesce(safe_divide("_prior_scored", "pk_attempts"),
+
+    def pooled(prior: str, own: str):
+        return (F.coalesce(F.col(prior), zero)
+                - F.when(F.col("later_name"), F.col(own)).otherwise(zero))
+    hist = (hist.withColumn("pk_attempts", pooled("prior_attempts", "edition_attempts"))
+            .withColumn("pooled_scored", pooled("prior_scored", "edition_scored"))
+            .withColumn("pk_rate", F.coalesce(safe_divide("pooled_scored", "pk_attempts"),
                                               F.lit(0.5))))
-    return finish_features(hist.drop("_ed_attempts", "_ed_scored",
-                                     "_prior_attempts", "_prior_scored"))
+    return finish_features(hist.drop("edition_attempts", "edition_scored", "later_name",
+                                     "pooled_scored", "prior_attempts", "prior_scored"))
 
 
 # Reference SQL (DuckDB dialect) ----------------------------------------------
