@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.helpers import duck_rows, same_rows
@@ -11,9 +13,14 @@ from tourneycast.reference_sql import all_sql
 SQL = all_sql()
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
-    cols, expected = duck_rows(sf001, SQL[name])
+def test_job_matches_reference_sql(spark, data_root, tables, name):
+    """sf0.01 and the small tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables next to the scale-factor folders")
+    df = getattr(jobs, name)(spark, folder)
+    cols, expected = duck_rows(folder, SQL[name])
     assert df.columns == cols
     assert same_rows([tuple(r) for r in df.collect()], expected)
