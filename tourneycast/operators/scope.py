@@ -30,9 +30,11 @@ def scope_rows(feed: DataFrame, tournaments: DataFrame, row_key: str,
     """In-scope rows of one feed, each row key once, with the parsed `year`.
 
     Copies share every column, so deduplicating on
-    (tournament_id, team_id, row_key) equals deduplicating on the row key,
-    and that keying lets the shuffle on tournament_id serve the
-    per-edition aggregates that follow.
+    (tournament_id, team_id, row_key) equals deduplicating on the row key.
+    The dedupe is an aggregate with a map-side partial step, so a row
+    repeated many times is combined in each input task before the shuffle
+    and its copies never meet in one task. The rollups that follow shuffle
+    again, but only their partially aggregated rows.
     """
     kept = feed.join(in_scope_editions(tournaments, years, gender),
                      "tournament_id", "left_semi")
