@@ -78,3 +78,20 @@ def test_boosted_classifier_probabilities(spark):
     acc = pred.filter(F.col("lab") == F.element_at(F.array(*[F.lit(x) for x in labels]),
                                                    F.col(L.STAGE_INDEX).cast("int") + 1)).count()
     assert acc / 200 > 0.6   # beats the majority class on a planted signal
+
+
+def test_metrics_agree_with_mllib_evaluators(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+    rng = np.random.default_rng(11)
+    y = rng.integers(0, 9, 400)
+    p = y + rng.normal(0, 2.0, 400)
+    reg = spark.createDataFrame([(int(a), float(b)) for a, b in zip(y, p)], "y long, p double")
+    want = RegressionEvaluator(labelCol="y", predictionCol="p", metricName="rmse").evaluate(
+        reg.withColumn("y", F.col("y").cast("double")))
+    assert abs(rmse(reg, "y", ["p"])["p"] - want) < 1e-9
+    t = rng.integers(0, 5, 400)
+    guess = np.where(rng.random(400) < 0.6, t, rng.integers(0, 6, 400))   # class 5 never true
+    cls = spark.createDataFrame([(float(a), float(b)) for a, b in zip(t, guess)], "t double, p double")
+    want = MulticlassClassificationEvaluator(labelCol="t", predictionCol="p",
+                                             metricName="f1").evaluate(cls)
+    assert abs(weighted_f1(cls, "t", "p") - want) < 1e-9
