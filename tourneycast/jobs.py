@@ -326,6 +326,11 @@ def holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
     return V.holdout_report(spark, _full_features(spark, folder), _input_key(folder))
 
 
+def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal blend and stage vote beside the training-mean and majority-label baselines."""
+    return V.validation_summary(spark, _full_features(spark, folder), _input_key(folder))
+
+
 def refit_full(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain all eight members on every feature row; one summary row each."""
     full = _full_features(spark, folder)
@@ -337,6 +342,13 @@ def tournament_forecast(spark: SparkSession, folder: str, out_dir: str | None =
     return FC.tournament_forecast(spark, open_feeds(spark, folder), _input_key(folder), out_dir)
 
 
+def forecast_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The roster forecast with team names, most predicted goals first."""
+    feeds = open_feeds(spark, folder)
+    scores = FC.forecast_scores(P.history_features(feeds), feeds.roster, _input_key(folder))
+    return FC.forecast_ranking(scores)
+
+
 def forecast_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole run: panel table, holdout report, refit and forecast CSV."""
     return FC.forecast_run(spark, open_feeds(spark, folder), _input_key(folder), out_dir)

@@ -44,18 +44,38 @@ def refit_summary(spark: SparkSession, ens: E.Ensembles) -> DataFrame:
                                        "train_rows bigint")
 
 
-def forecast(full: DataFrame, roster: DataFrame, cache_key: object) -> DataFrame:
-    """row_pos, ID, total_goals, Target for every roster row."""
+def forecast_scores(full: DataFrame, roster: DataFrame, cache_key: object) -> DataFrame:
+    """row_pos, team_name, ID, total_goals, Target for every roster row."""
     ens = refit_all(full, cache_key)
     rows = careers.forecast_rows(roster, careers.career_snapshot(full),
                                  careers.latest_values(full))
     scored = ens.score(E.assemble(rows))
     return scored.select(
-        "row_pos", row_id("team_name").alias("ID"),
+        "row_pos", "team_name", row_id("team_name").alias("ID"),
         count_round(ens.blend()).alias("total_goals"),
         L.argmax_label(ens.vote(), ens.labels).alias("Target"))
 
 
+def forecast(full: DataFrame, roster: DataFrame, cache_key: object) -> DataFrame:
+    """row_pos, ID, total_goals, Target for every roster row."""
+    return forecast_scores(full, roster, cache_key).drop("team_name")
+
+
+def forecast_ranking(scores: DataFrame) -> DataFrame:
+    """Forecast rows, most predicted goals first.
+
+    Ties on goals are ordered by team name, then roster position. The sort
+    is a range-partitioned global sort, so no task holds the whole roster.
+    """
+    return (scores.select("row_pos", "team_name", "ID", "total_goals", "Target")
+            .orderBy(F.desc("total_goals"), "team_name", "row_pos"))
+
+
+def forecast_preview(result: DataFrame, n: int = 5) -> DataFrame:
+    """The first `n` forecast rows in roster order (not the top scorers)."""
+    return result.orderBy("row_pos").limit(n)
+
+
 def write_forecast_csv(result: DataFrame, path: str) -> str:
     """Headed CSV of ID, total_goals, Target in row_pos order.
 
