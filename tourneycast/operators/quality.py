@@ -75,9 +75,12 @@ def mirror_consistency(matches: DataFrame, apps: DataFrame) -> DataFrame:
     Checks run in order (unknown_match, row_count, teams, score); the first
     failure is reported. Passing matches give no row.
     """
+    # Identical (team, opponent, score) rows of a match are combined with a
+    # count before the join, so a match with many rows joins a few.
     rows = (distinct_rows(apps, "appearance_id")
             .filter(F.col("match_id").isNotNull())
-            .select("match_id", "team_id", "opponent_id", "goals_for", "goals_against"))
+            .groupBy("match_id", "team_id", "opponent_id", "goals_for", "goals_against")
+            .agg(F.count(F.lit(1)).alias("_n"), F.count("team_id").alias("_named")))
     listed = matches.select("match_id", "home_team_id", "away_team_id", "home_team_score",
                             "away_team_score", F.lit(True).alias("_listed"))
     j = rows.join(listed, "match_id", "full")
@@ -87,12 +90,15 @@ def mirror_consistency(matches: DataFrame, apps: DataFrame) -> DataFrame:
                           | (F.col("goals_against") != F.col("away_team_score")))
     bad_away = is_away & ((F.col("goals_for") != F.col("away_team_score"))
                           | (F.col("goals_against") != F.col("home_team_score")))
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
     per_match = j.groupBy("match_id").agg(
-        F.count("team_id").alias("appearance_rows"),
+        F.coalesce(F.sum("_named"), F.lit(0)).alias("appearance_rows"),
         F.max("_listed").alias("_listed"),
-        F.count_if(is_home).alias("_home"),
-        F.count_if(is_away).alias("_away"),
-        F.count_if(bad_home | bad_away).alias("_bad_score"))
+        rows_where(is_home).alias("_home"),
+        rows_where(is_away).alias("_away"),
+        rows_where(bad_home | bad_away).alias("_bad_score"))
     issue = (F.when(F.col("_listed").isNull(), F.lit("unknown_match"))
              .when(F.col("appearance_rows") != 2, F.lit("row_count"))
              .when((F.col("_home") != 1) | (F.col("_away") != 1), F.lit("teams"))
