@@ -18,6 +18,9 @@ from tourneycast.sources.tables import SCHEMAS
 
 MISSING_TEXT = "NaN"
 
+# Standard CSV quoting: a quote inside a quoted field is written twice.
+CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
+
 
 @dataclass
 class Ingested:
@@ -28,7 +31,7 @@ class Ingested:
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.option("header", True).csv(path).columns
+    return spark.read.options(header=True, **CSV_OPTIONS).csv(path).columns
 
 
 def ingest_csv(spark: SparkSession, path: str, table: str) -> Ingested:
@@ -44,7 +47,7 @@ def ingest_csv(spark: SparkSession, path: str, table: str) -> Ingested:
              .filter(F.col("value") != header_line)
              .filter(F.length("value") > 0)
              .select(F.col("value").alias("raw_line"),
-                     F.from_csv("value", raw_schema, {"mode": "PERMISSIVE"}).alias("r")))
+                     F.from_csv("value", raw_schema, CSV_OPTIONS).alias("r")))
     typed_cols, problems = [], []
     for c, t in declared.items():
         raw = F.col(f"r.`{c}`")
