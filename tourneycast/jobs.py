@@ -332,9 +332,9 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refit_full(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain all eight members on every feature row; one summary row each."""
+    """Retrain all eight members on every feature row; size and in-sample accuracy of each."""
     full = _full_features(spark, folder)
-    return FC.refit_summary(spark, FC.refit_all(full, _input_key(folder)))
+    return FC.refit_summary(spark, FC.refit_all(full, _input_key(folder)), full)
 
 
 def tournament_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

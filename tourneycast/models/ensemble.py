@@ -25,6 +25,12 @@ from tourneycast.plans.panel import FEATURE_COLUMNS
 
 MAX_PARALLEL_FITS = 8
 
+# Training rows per partition of the fitted table (a row is about 300 bytes).
+# Boosting runs several Spark jobs per round, so a small table split into
+# many partitions pays per-task overhead on every job; a large one still
+# spreads over as many partitions as its size needs.
+TRAIN_ROWS_PER_PARTITION = 250_000
+
 
 def assemble(full: DataFrame) -> DataFrame:
     """Feature vector, goal label and stage label index columns."""
@@ -89,6 +95,10 @@ def fit_ensembles(train_full: DataFrame, labels: list[str],
              .select(L.FEATURES, L.GOALS, L.STAGE_INDEX, L.WEIGHT))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     n = train.count()
+    parts = max(1, -(-n // TRAIN_ROWS_PER_PARTITION))
+    cached = train
+    if parts < train.rdd.getNumPartitions():
+        train = cached.coalesce(parts)
     present = sorted(int(r[0]) for r in train.select(L.STAGE_INDEX).distinct().collect())
     with ThreadPoolExecutor(MAX_PARALLEL_FITS) as pool:
         reg_f = [pool.submit(L.fit_regressor, m, train) for m in regressors]
@@ -97,7 +107,7 @@ def fit_ensembles(train_full: DataFrame, labels: list[str],
                  for m in classifiers]
         fitted = Ensembles(labels, [f.result() for f in reg_f], [f.result() for f in cls_f], n)
         inner.shutdown()
-    train.unpersist()
+    cached.unpersist()
     if key is not None:
         with _LOCK:
             _CACHE[key] = fitted

@@ -37,11 +37,36 @@ def refit_all(full: DataFrame, cache_key: object) -> E.Ensembles:
     return E.fit_ensembles(full, E.vocabulary(full), cache_key=(cache_key, "all"))
 
 
-def refit_summary(spark: SparkSession, ens: E.Ensembles) -> DataFrame:
-    rows = [(m.member.name, m.member.target, m.member.weight, int(ens.train_rows))
-            for m in ens.regressors + ens.classifiers]
+def _tree_count(fitted: object) -> int:
+    """Trees in a fitted member (0 for ridge)."""
+    models = [getattr(fitted, "model", None), getattr(fitted, "forest", None)]
+    models += list(getattr(fitted, "models", {}).values())
+    return sum(int(m.getNumTrees) for m in models if m is not None and hasattr(m, "getNumTrees"))
+
+
+def refit_summary(spark: SparkSession, ens: E.Ensembles, full: DataFrame) -> DataFrame:
+    """One row per refitted member: size and in-sample accuracy.
+
+    In-sample RMSE (goal members) and weighted F1 (stage members) on the
+    rows the members were fitted to, with the tree count, identify a fit;
+    eight rows, so they are gathered on the driver.
+    """
+    from tourneycast.models.metrics import rmse, weighted_f1
+    scored = ens.score(E.assemble(full))
+    for c in ens.classifiers:
+        scored = scored.withColumn(f"pred_{c.member.name}",
+                                   L.argmax_label(F.col(f"prob_{c.member.name}"), ens.labels))
+    scored = scored.persist()
+    errors = rmse(scored, "total_goals", [f"p_{r.member.name}" for r in ens.regressors])
+    rows = [(r.member.name, r.member.target, r.member.weight, int(ens.train_rows),
+             _tree_count(r), errors[f"p_{r.member.name}"], None) for r in ens.regressors]
+    rows += [(c.member.name, c.member.target, c.member.weight, int(ens.train_rows),
+              _tree_count(c), None, weighted_f1(scored, "stage_label", f"pred_{c.member.name}"))
+             for c in ens.classifiers]
+    scored.unpersist()
     return spark.createDataFrame(rows, "model string, target string, weight double, "
-                                       "train_rows bigint")
+                                       "train_rows bigint, trees int, in_sample_rmse double, "
+                                       "in_sample_f1 double")
 
 
 def forecast_scores(full: DataFrame, roster: DataFrame, cache_key: object) -> DataFrame:
