@@ -90,20 +90,16 @@ def opponent_conceded_lookup(apps: DataFrame) -> DataFrame:
 def schedule_difficulty(apps: DataFrame) -> DataFrame:
     """Mean over a team's matches of its opponents' goals conceded per match.
 
-    Appearances are first combined into one row per (edition, team,
-    opponent) with the number of meetings, so the join with the per-team
-    conceded table takes at most one row per pairing however many rows a
-    hot team or opponent has. The mean is then weighted by meetings, which
-    counts an opponent met twice twice, and skips opponents with no value.
+    An opponent met twice counts twice; opponents with no value are
+    skipped. The lookup join is keyed by (edition, opponent) and the other
+    side has one row per key; appearance rows are nearly unique per
+    (edition, team, opponent), so combining them first would add a shuffle
+    without shrinking the join. A hot opponent key is split by AQE's
+    skew-join handling instead.
     """
-    meetings = (apps.groupBy("tournament_id", "team_id", "opponent_id")
-                .agg(F.count(F.lit(1)).alias("_meetings")))
-    value = F.col("opp_avg_conceded")
-    weight = F.when(value.isNotNull(), F.col("_meetings"))
-    return (meetings.join(conceded_per_team(apps), ["tournament_id", "opponent_id"], "left")
+    return (opponent_conceded_lookup(apps)
             .groupBy("tournament_id", "team_id")
-            .agg((F.sum(value * F.col("_meetings")) / F.sum(weight))
-                 .alias("schedule_difficulty")))
+            .agg(F.avg("opp_avg_conceded").alias("schedule_difficulty")))
 
 
 def goal_profile(goals: DataFrame) -> DataFrame:
