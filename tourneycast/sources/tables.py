@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Declared column types of every feed, in the order the jobs expose them.
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -72,8 +71,12 @@ ROW_KEYS: dict[str, str] = {
 
 
 def typed(df: DataFrame, table: str) -> DataFrame:
-    """Select the declared columns of `table` by name, cast to their types."""
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEMAS[table].items()])
+    """Select the declared columns of `table` by name, cast to their types.
+
+    One `selectExpr` call builds the whole projection, which keeps the
+    driver-side cost of opening a table low.
+    """
+    return df.selectExpr(*[f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in SCHEMAS[table].items()])
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
