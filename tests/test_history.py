@@ -135,3 +135,36 @@ def test_point_in_time_edition_under_two_names(spark, tmp_path):
                     for r in rows])
     assert out[0] == out[1] == [(1990, "Team A", 0.5, 0, 0), (1994, "Team A", 1.0, 1, 1),
                                 (1994, "Team Ay", 1.0, 1, 2)]
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_point_in_time_kicks_match_brute_force(spark, data_root, tables):
+    """Pooled kicks recomputed in pandas: editions of strictly earlier rows, minus the own one."""
+    import math
+    import os
+
+    from tourneycast.operators.scope import scope_rows
+    folder = os.path.join(data_root, tables)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {tables} tables next to the scale-factor folders")
+    feeds = Feeds(spark, folder)
+    got = (P.point_in_time(feeds)
+           .select("tournament_id", "team_id", "team_name", "year", "pk_attempts", "pk_rate")
+           .toPandas())
+    kicks = (scope_rows(feeds.kicks, feeds.tournaments, "kick_id")
+             .groupBy("tournament_id", "team_id")
+             .agg(F.count("converted").alias("n"), F.sum("converted").alias("s"))
+             .toPandas())
+    per_edition = {(r.tournament_id, r.team_id): (r.n, 0 if r.s is None or r.s != r.s else r.s)
+                   for r in kicks.itertuples()}
+    got = got.sort_values(["team_id", "year", "tournament_id", "team_name"],
+                          na_position="first", key=lambda c: c.fillna(-1) if c.name == "year" else c)
+    for _, rows in got.groupby("team_id", dropna=False, sort=False):
+        seen: list[str] = []
+        for r in rows.itertuples():
+            editions = {t for t in seen if t != r.tournament_id}
+            n = sum(per_edition.get((t, r.team_id), (0, 0))[0] for t in editions)
+            s = sum(per_edition.get((t, r.team_id), (0, 0))[1] for t in editions)
+            assert r.pk_attempts == n, (r, n)
+            assert math.isclose(r.pk_rate, s / n if n else 0.5, rel_tol=1e-12)
+            seen.append(r.tournament_id)
