@@ -125,3 +125,19 @@ class Feeds:
 
 def open_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(spark, folder)
+
+
+def roster_from_names(spark: SparkSession, names: list[str]) -> DataFrame:
+    """A forecast roster from a list of team names, keeping the list order.
+
+    `row_pos` is the position in the list (0, 1, ...); entry id, tournament
+    and code are null. Any DataFrame with `row_pos` and `team_name` can be
+    used as a roster in the same way.
+    """
+    from pyspark.sql import functions as F
+    listed = F.array(*[F.lit(n).cast("string") for n in names])
+    return (spark.range(1)
+            .select(F.posexplode(listed).alias("row_pos", "team_name"))
+            .selectExpr("CAST(row_pos AS BIGINT) AS row_pos", "CAST(NULL AS STRING) AS entry_id",
+                        "CAST(NULL AS STRING) AS tournament_id", "team_name",
+                        "CAST(NULL AS STRING) AS team_code"))
