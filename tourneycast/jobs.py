@@ -271,23 +271,30 @@ def era_scoring_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # Models -------------------------------------------------------------------------
 
-def _input_key(folder: str) -> tuple:
-    """Identifies one state of the input tables (path, sizes, change times)."""
-    import os
+def _input_key(spark: SparkSession, folder: str) -> tuple:
+    """Identifies one state of the input tables: path, bytes, files, change time.
+
+    Read through the Hadoop file system of the path, so it works for local
+    folders and cluster storage alike.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     stats = []
     for t in ("tournaments", "team_appearances", "goals", "penalty_kicks", "forecast_roster"):
-        path = f"{folder.rstrip('/')}/{t}.parquet"
-        try:
-            st = os.stat(path)
-            stats.append((t, st.st_size, st.st_mtime_ns))
-        except OSError:
-            stats.append((t, None, None))
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{t}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            stats.append((t, None, None, None))
+            continue
+        summary = fs.getContentSummary(path)
+        stats.append((t, int(summary.getLength()), int(summary.getFileCount()),
+                      int(fs.getFileStatus(path).getModificationTime())))
     return (folder.rstrip("/"), tuple(stats))
 
 
 def _regressor_job(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return V.regressor_predictions(_full_features(spark, folder), name, _input_key(folder))
+        return V.regressor_predictions(_full_features(spark, folder), name, _input_key(spark, folder))
     job.__name__ = name
     job.__doc__ = f"Fit {name} on editions before {HOLDOUT_YEAR}; predictions for the holdout."
     return job
@@ -295,7 +302,7 @@ def _regressor_job(name: str):
 
 def _classifier_job(name: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return V.classifier_predictions(_full_features(spark, folder), name, _input_key(folder))
+        return V.classifier_predictions(_full_features(spark, folder), name, _input_key(spark, folder))
     job.__name__ = name
     job.__doc__ = f"Fit {name} on editions before {HOLDOUT_YEAR}; class probabilities for the holdout."
     return job
@@ -313,42 +320,42 @@ forest_classifier = _classifier_job("forest_classifier")
 
 def goals_ensemble_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The four goal regressors and their blend on the holdout rows."""
-    return V.goals_validation(_full_features(spark, folder), _input_key(folder))
+    return V.goals_validation(_full_features(spark, folder), _input_key(spark, folder))
 
 
 def stage_ensemble_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The soft vote of the four stage classifiers on the holdout rows."""
-    return V.stage_validation(_full_features(spark, folder), _input_key(folder))
+    return V.stage_validation(_full_features(spark, folder), _input_key(spark, folder))
 
 
 def holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Member, blend, vote and composite accuracy on the holdout edition year."""
-    return V.holdout_report(spark, _full_features(spark, folder), _input_key(folder))
+    return V.holdout_report(spark, _full_features(spark, folder), _input_key(spark, folder))
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Goal blend and stage vote beside the training-mean and majority-label baselines."""
-    return V.validation_summary(spark, _full_features(spark, folder), _input_key(folder))
+    return V.validation_summary(spark, _full_features(spark, folder), _input_key(spark, folder))
 
 
 def refit_full(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain all eight members on every feature row; size and in-sample accuracy of each."""
     full = _full_features(spark, folder)
-    return FC.refit_summary(spark, FC.refit_all(full, _input_key(folder)), full)
+    return FC.refit_summary(spark, FC.refit_all(full, _input_key(spark, folder)), full)
 
 
 def tournament_forecast(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Goals and stage for every roster entry; also writes the forecast CSV."""
-    return FC.tournament_forecast(spark, open_feeds(spark, folder), _input_key(folder), out_dir)
+    return FC.tournament_forecast(spark, open_feeds(spark, folder), _input_key(spark, folder), out_dir)
 
 
 def forecast_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The roster forecast with team names, most predicted goals first."""
     feeds = open_feeds(spark, folder)
-    scores = FC.forecast_scores(P.history_features(feeds), feeds.roster, _input_key(folder))
+    scores = FC.forecast_scores(P.history_features(feeds), feeds.roster, _input_key(spark, folder))
     return FC.forecast_ranking(scores)
 
 
 def forecast_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Whole run: panel table, holdout report, refit and forecast CSV."""
-    return FC.forecast_run(spark, open_feeds(spark, folder), _input_key(folder), out_dir)
+    return FC.forecast_run(spark, open_feeds(spark, folder), _input_key(spark, folder), out_dir)
