@@ -168,3 +168,21 @@ def test_point_in_time_kicks_match_brute_force(spark, data_root, tables):
             assert r.pk_attempts == n, (r, n)
             assert math.isclose(r.pk_rate, s / n if n else 0.5, rel_tol=1e-12)
             seen.append(r.tournament_id)
+
+
+def test_hot_team_is_spread_over_chunks(spark):
+    """A team with a third of all rows is split over many chunks; results stay exact."""
+    rows = [("hot", 1000 + i, f"e{i:05d}", i % 9) for i in range(1200)]
+    rows += [(f"t{j:03d}", 1000 + i, f"e{i:05d}", (i + j) % 7) for j in range(240) for i in range(10)]
+    df = spark.createDataFrame(rows, "k string, y int, t string, v long")
+    chunks = 12
+    sizes = [r["count"] for r in df.repartitionByRange(chunks, "k", "y", "t")
+             .groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert max(sizes) <= 2 * len(rows) / chunks   # no chunk holds the hot team's 1,200 rows
+    got = prior_aggregates(df, ["k"], ["y", "t"], [Prior("s", "sum", "v"), Prior("n", "count")],
+                           chunks=chunks)
+    hot = {r.y: (r.s, r.n) for r in got.filter(F.col("k") == "hot").collect()}
+    running = 0
+    for i in range(1200):
+        assert hot[1000 + i] == (running if i else None, i)
+        running += i % 9
