@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourneycast.llm.tables import documents, stored
-from tourneycast.llm.words import SPACE, hash_words, pieces, text_bytes
+from tourneycast.llm.words import LETTERS, SPACE, hash_words, pieces, text_bytes
 
 LABELLED_ROWS = 8000
 POOL_ROWS = 4000
@@ -44,17 +44,13 @@ _SYMBOL = np.zeros(256, bool)
 _SYMBOL[33:127] = True
 _SYMBOL[[*range(48, 58), *range(65, 91), *range(97, 123), *b".,'\"-?!;:()"]] = False
 
-# The text view reads "word," and "word!" as "word": ASCII signs become spaces.
-_LETTERS = np.arange(256, dtype=np.uint8)
-_LETTERS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
-
 
 def _views(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct word buckets and layout figures of each text."""
     data, bounds = text_bytes(column)
     for a, b in pieces(bounds):
         part, edges = data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
-        words, text, _ = hash_words(_LETTERS[part], edges)
+        words, text, _ = hash_words(LETTERS[part], edges)
         buckets = (words >> np.uint64(64 - WORD_BITS)).astype(np.int32)
         ends = np.searchsorted(text, np.arange(b - a + 1))
         shares = []

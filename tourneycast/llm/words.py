@@ -19,6 +19,10 @@ PIECE_BYTES = 1 << 19
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# Maps ASCII signs to spaces, so that "word," and "word!" read as "word".
+LETTERS = np.arange(256, dtype=np.uint8)
+LETTERS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUE = np.random.default_rng(20_011).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -46,6 +50,13 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def hash_runs(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of each run values[first[i]:last[i] + 1] of 64-bit values."""
+    total = np.cumsum(values * powers(_BASE, len(values)), dtype=np.uint64)
+    before = np.where(first > 0, total[first - 1], np.uint64(0))
+    return mix((total[last] - before) * powers(_INVERSE, len(values))[first])
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts of a string column as one byte array, and their n + 1 offsets. Null is empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -94,9 +105,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         first, last = np.flatnonzero(begin), np.flatnonzero(end)
         if not len(first):
             continue
-        total = np.cumsum(_BYTE_VALUE[part] * powers(_BASE, len(part)), dtype=np.uint64)
-        before = np.where(first > 0, total[first - 1], np.uint64(0))
-        hashes.append(mix((total[last] - before) * powers(_INVERSE, len(part))[first]))
+        hashes.append(hash_runs(_BYTE_VALUE[part], first, last))
         begins.append(first + a)
     if not hashes:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
