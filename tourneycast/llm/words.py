@@ -23,8 +23,8 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LETTERS = np.arange(256, dtype=np.uint8)
 LETTERS[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 1 << 64)
+MULTIPLIER = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 _BYTE_VALUE = np.random.default_rng(20_011).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BYTE_VALUE[ord("A"):ord("Z") + 1] = _BYTE_VALUE[ord("a"):ord("z") + 1]
 _powers: dict[int, np.ndarray] = {}
@@ -52,9 +52,9 @@ def powers(base: int, n: int) -> np.ndarray:
 
 def hash_runs(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hash of each run values[first[i]:last[i] + 1] of 64-bit values."""
-    total = np.cumsum(values * powers(_BASE, len(values)), dtype=np.uint64)
+    total = np.cumsum(values * powers(MULTIPLIER, len(values)), dtype=np.uint64)
     before = np.where(first > 0, total[first - 1], np.uint64(0))
-    return mix((total[last] - before) * powers(_INVERSE, len(values))[first])
+    return mix((total[last] - before) * powers(INVERSE, len(values))[first])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
