@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourneycast.llm.tables import documents, stored
-from tourneycast.llm.words import INVERSE, MULTIPLIER, mix, pieces, powers, text_bytes
+from tourneycast.llm.words import INVERSE, MULTIPLIER, join_planes, mix, pieces, planes, powers, text_bytes
 
 LENGTH = 100
 GRAM = 32
@@ -85,17 +85,6 @@ def text_blocks(column: pa.Array) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _planes(x: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones and so on: small values compress well."""
-    return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
-
-
-def _values(blobs: pa.ChunkedArray, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    parts = [np.frombuffer(b.as_buffer(), np.uint8).reshape(size, -1).T for b in blobs]
-    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
-
-
 def _later(doc: np.ndarray, start: np.ndarray, new: np.ndarray) -> np.ndarray:
     """Sorted rows that come strictly after the first row of their group; `new` marks first rows."""
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
@@ -126,7 +115,7 @@ def _file_blocks(docs: DataFrame, buckets: int) -> DataFrame:
             rows = []
             if copy.any():
                 d, s, e = _merged(doc[copy], start[copy], (start + n + LENGTH - 1)[copy])
-                rows.append((-1 - int(d[0] % buckets), *map(_planes, (d, s, e)), b"", b""))
+                rows.append((-1 - int(d[0] % buckets), *map(planes, (d, s, e)), b"", b""))
             bucket = (gram % np.uint64(buckets)).astype(np.int64)[new]
             doc, start, n, gram, block = (x[new] for x in (doc, start, n, gram, block))
             order = np.lexsort((start, doc, bucket))
@@ -134,7 +123,7 @@ def _file_blocks(docs: DataFrame, buckets: int) -> DataFrame:
             short = (gram >> np.uint64(32)).astype(np.uint32)
             for b in np.flatnonzero(np.diff(ends)):
                 at = order[ends[b]:ends[b + 1]]
-                rows.append((int(b), *map(_planes, (doc[at], start[at], n[at], short[at], block[at]))))
+                rows.append((int(b), *map(planes, (doc[at], start[at], n[at], short[at], block[at]))))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows, strict=True))],
@@ -152,10 +141,10 @@ def _spans(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, bucket: np.ndar
 def _settle_blocks(group: pa.Table) -> pa.Table:
     """Spans of one bucket: copies have bucket -1, blocks whose suffixes need sorting keep theirs."""
     bucket = group["bucket"][0].as_py()
-    doc, start, n = (_values(group[c], np.int64) for c in ("doc", "start", "n"))
+    doc, start, n = (join_planes(group[c], np.int64) for c in ("doc", "start", "n"))
     if bucket < 0:
         return _spans(doc, start, n, np.full(len(doc), -1))
-    gram, block = _values(group["gram"], np.uint32), _values(group["block"], np.uint64)
+    gram, block = join_planes(group["gram"], np.uint32), join_planes(group["block"], np.uint64)
     order = np.lexsort((start, doc, block, gram))
     doc, start, n, gram, block = (x[order] for x in (doc, start, n, gram, block))
     new = np.ones(len(doc), bool)
@@ -199,7 +188,7 @@ def previous_factors(suffixes: np.ndarray, position: np.ndarray) -> np.ndarray:
 
 def _sort_suffixes(group: pa.Table) -> pa.Table:
     """Copies among the suffixes of one bucket's edge blocks."""
-    doc, start, size = (_values(group[c], np.int64) for c in ("doc", "start", "n"))
+    doc, start, size = (join_planes(group[c], np.int64) for c in ("doc", "start", "n"))
     data = np.concatenate([np.frombuffer(b.as_buffer(), np.uint8) for b in group["block"]])
     n = size - LENGTH + 1
     row = np.repeat(np.arange(len(doc)), n)
@@ -237,7 +226,7 @@ def _cut_blocks(docs: DataFrame, blocks: DataFrame, buckets: int) -> DataFrame:
             for b in np.flatnonzero(np.diff(ends)):
                 at = order[ends[b]:ends[b + 1]]
                 text = b"".join(data[x:y].tobytes() for x, y in zip(base[at] + start[at], base[at] + stop[at], strict=True))
-                rows.append((int(b), *map(_planes, (doc[at], start[at], (stop - start)[at])), b"", text))
+                rows.append((int(b), *map(planes, (doc[at], start[at], (stop - start)[at])), b"", text))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows, strict=True))],

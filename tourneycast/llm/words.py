@@ -8,7 +8,7 @@ Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -91,18 +91,35 @@ def _cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
         start = min(end, len(data))
 
 
+def word_edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word; words end where texts do."""
+    word = ~SPACE[data]
+    begin, end = word.copy(), word.copy()
+    begin[1:] &= ~word[:-1]
+    end[:-1] &= ~word[1:]
+    inner = bounds[(bounds > 0) & (bounds < len(data))]
+    begin[inner], end[inner - 1] = word[inner], word[inner - 1]
+    return np.flatnonzero(begin), np.flatnonzero(end)
+
+
+def planes(x: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: small values compress well."""
+    return x.view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def join_planes(blobs: Iterable[pa.Scalar], kind: type) -> np.ndarray:
+    """The values of several `planes`, one after another."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(b.as_buffer(), np.uint8).reshape(size, -1).T for b in blobs]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
 def hash_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text index and first byte of every word of the texts `data[bounds[i]:bounds[i+1]]`."""
-    edge = np.zeros(len(data) + 1, dtype=bool)
-    edge[bounds] = True
     hashes, begins = [], []
     for a, b in _cuts(data):
         part = data[a:b]
-        word = ~SPACE[part]
-        begin, end = word.copy(), word.copy()
-        begin[1:] &= ~word[:-1] | edge[a + 1:b]
-        end[:-1] &= ~word[1:] | edge[a + 1:b]
-        first, last = np.flatnonzero(begin), np.flatnonzero(end)
+        first, last = word_edges(part, bounds[np.searchsorted(bounds, a):np.searchsorted(bounds, b)] - a)
         if not len(first):
             continue
         hashes.append(hash_runs(_BYTE_VALUE[part], first, last))
