@@ -140,7 +140,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     wanted = stored(pairs.select(F.col("a").alias("wanted")).unionByName(pairs.select(F.col("b").alias("wanted"))).distinct())
-    texts = stored(docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
+    texts = stored(docs.select("doc_id", "text").join(wanted.hint("merge"), F.col("doc_id") == F.col("wanted"), "left_semi")
                    .mapInArrow(pack, "id long, packed binary").groupBy("id").agg(F.first("packed").alias("packed")))
     side = lambda name: texts.select(F.col("id").alias(name), F.col("packed").alias(f"packed_{name}"))
     return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "packed_a", "packed_b")

@@ -232,7 +232,7 @@ def _cut_blocks(docs: DataFrame, blocks: DataFrame, buckets: int) -> DataFrame:
                     [pa.array(x, pa.binary() if i else pa.int32()) for i, x in enumerate(zip(*rows, strict=True))],
                     ["bucket", "doc", "start", "n", "gram", "block"])
     wanted = blocks.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "stop", "bucket")).alias("blocks"))
-    return docs.join(wanted, docs.doc_id == F.col("id")).select("doc_id", "text", "blocks").mapInArrow(cut, _PACKED)
+    return docs.join(wanted.hint("merge"), docs.doc_id == F.col("id")).select("doc_id", "text", "blocks").mapInArrow(cut, _PACKED)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -274,7 +274,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     spans = (repeated_passages(docs).groupBy(F.col("doc_id").alias("id"))
              .agg(F.collect_list(F.struct("start", "stop")).alias("cuts")))
-    return (docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("id"), "left")
+    return (docs.select("doc_id", "text").join(spans.hint("merge"), F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "text", "cuts").mapInArrow(
                 cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans string"))
 
