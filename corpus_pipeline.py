@@ -31,14 +31,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near copies."""
     copies = stored(near.near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("copy_id")))
-    return docs.join(copies, docs.doc_id == F.col("copy_id"), "left_anti")
+    return docs.join(copies.hint("merge"), docs.doc_id == F.col("copy_id"), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     found = leaks.benchmark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     leaked = stored(found.select(F.col("doc_id").alias("leaked_id")).distinct())
-    return docs.join(leaked, docs.doc_id == F.col("leaked_id"), "left_anti")
+    return docs.join(leaked.hint("merge"), docs.doc_id == F.col("leaked_id"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
