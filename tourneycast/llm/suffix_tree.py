@@ -24,7 +24,7 @@ result, as do rows without one. Without training rows every byte is equally like
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,10 +37,11 @@ from tourneycast.llm.tables import documents
 from tourneycast.llm.words import SPACE, hash_words, join_planes, pieces, planes, text_bytes, word_edges
 
 DEPTH = 6
-LEAST = 2e-7
+LEAST = 1e-6
 FREQUENT = 1e-6
 END = 10
-SEGMENT = 1 << 20
+SEGMENT = 1 << 17
+MERGE_AT = 1 << 22
 STATE = np.uint64(1 << 63)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -58,19 +59,15 @@ def _tag(depth: int) -> np.uint64:
 def symbol_stream(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Normalised bytes of some texts, each after DEPTH end marks, and where each text's part begins."""
     begin, end = word_edges(data, edges)
-    solid = np.flatnonzero(~SPACE[data])
-    text = np.searchsorted(edges, solid, "right") - 1
-    count = len(edges) - 1
-    letters = np.bincount(text, minlength=count)
-    words = np.bincount(np.searchsorted(edges, begin, "right") - 1, minlength=count)
+    solid = ~SPACE[data]
+    before = np.concatenate([[0], np.cumsum(solid, dtype=np.int64)])
+    letters, words = np.diff(before[edges]), np.diff(np.searchsorted(begin, edges))
     starts = np.concatenate([[0], np.cumsum(letters + np.maximum(words, 1) + DEPTH)])
-    shift = starts[:-1] + DEPTH - (np.cumsum(letters) - letters) - (np.cumsum(words) - words)
-    word = np.searchsorted(begin, solid, "right") - 1
-    place = np.arange(len(solid)) + word + shift[text]
+    shift = starts[:-1] + DEPTH - before[edges[:-1]] - (np.cumsum(words) - words)
+    place = np.arange(before[-1]) + np.repeat(np.arange(len(begin)), end - begin + 1) + np.repeat(shift, letters)
     out = np.full(starts[-1], END, np.uint8)
     out[place] = LOWER[data[solid]]
-    gaps = place[np.searchsorted(solid, end)] + 1
-    out[gaps] = 32
+    out[place[before[end]] + 1] = 32
     out[starts[1:] - 1] = END
     return out, starts
 
@@ -90,13 +87,13 @@ def _streams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield a, *symbol_stream(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
 
 
-def _segments(stream: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _segments(stream: np.ndarray, starts: np.ndarray, size: int = SEGMENT) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First position, packed contexts, and which positions are text rather than padding."""
     text = np.ones(len(stream), bool)
     for k in range(DEPTH):
         text[starts[:-1] + k] = False
-    for at in range(0, len(stream), SEGMENT):
-        end = min(at + SEGMENT, len(stream))
+    for at in range(0, len(stream), size):
+        end = min(at + size, len(stream))
         yield at, packed_contexts(stream, at, end), text[at:end]
 
 
@@ -106,8 +103,9 @@ def pair_counts(docs: DataFrame) -> np.ndarray:
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
             for _, stream, starts in _streams(batch["text"]):
-                for _, packed, text in _segments(stream, starts):
-                    total += np.bincount((packed[text] & np.uint64(0xFFFF)).astype(np.int64), minlength=1 << 16)
+                both = stream[1:] | stream[:-1].astype(np.uint16) << np.uint16(8)
+                total += np.bincount(both, minlength=1 << 16)
+                total[END << 8 | END] -= (DEPTH - 1) * (len(starts) - 1) + len(starts) - 2
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["pair", "n"])
 
@@ -158,6 +156,7 @@ class HashTable:
     """Vectorised lookup of 64-bit keys, by open addressing."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self.entries = keys, values
         bits = max(4, int(len(keys) * 3).bit_length())
         self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
         self.keys, self.values = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.float32)
@@ -169,6 +168,9 @@ class HashTable:
             self.values[slot[put]] = values[left[put]]
             left, slot = left[~put], (slot[~put] + 1) & self.last
 
+    def __reduce__(self) -> tuple:
+        return HashTable, self.entries  # tasks receive the entries and lay out the table themselves
+
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys ^ keys >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
 
@@ -177,7 +179,8 @@ class HashTable:
         slot = self._slot(keys)
         held = self.keys[slot]
         found = held == keys
-        value = np.where(found, self.values[slot], np.float32(0))
+        value = np.zeros(len(keys), np.float32)
+        value[found] = self.values[slot[found]]
         left = np.flatnonzero(~found & (held != 0))
         slot = slot[left]
         while len(left):
@@ -219,8 +222,10 @@ class SuffixTree:
         """log10 probability of every text of a column."""
         out = np.zeros(len(column))
         for first, stream, starts in _streams(column):
-            for at, packed, text in _segments(stream, starts):
-                total = np.concatenate([[0.0], np.cumsum(np.where(text, self.log10(packed), 0), dtype=np.float64)])
+            for at, packed, text in _segments(stream, starts, MERGE_AT // 2):
+                kinds = np.unique(packed)  # walk the tree once for each distinct context
+                score = HashTable(kinds, self.log10(kinds)).find(packed)[0]
+                total = np.concatenate([[0.0], np.cumsum(np.where(text, score, 0), dtype=np.float64)])
                 inside = np.clip(starts - at, 0, len(packed))
                 out[first:first + len(starts) - 1] += total[inside[1:]] - total[inside[:-1]]
         return out
@@ -231,9 +236,26 @@ def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
                                        for i, x in enumerate(zip(*rows, strict=True))], names)
 
 
-def _counted(values: np.ndarray, bucket, buckets: int) -> Iterator[pa.RecordBatch]:
+def _distinct(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of all parts and their counts, merged as they come."""
+    value, n, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        found, times = np.unique(np.concatenate(waiting), return_counts=True)
+        every, at = np.unique(np.concatenate([value, found]), return_inverse=True)
+        return every, np.bincount(at, weights=np.concatenate([n, times])).astype(np.int64)
+
+    for part in parts:
+        waiting.append(part)
+        size += len(part)
+        if size >= MERGE_AT:
+            (value, n), waiting, size = merged(), [], 0
+    return merged() if waiting else (value, n)
+
+
+def _counted(parts: Iterable[np.ndarray], bucket, buckets: int) -> Iterator[pa.RecordBatch]:
     """Distinct values with their counts, packed by bucket."""
-    value, n = np.unique(values, return_counts=True)
+    value, n = _distinct(parts)
     order = np.argsort(bucket(value), kind="stable")
     ends = np.searchsorted(bucket(value)[order], np.arange(buckets + 1))
     rows = []
@@ -260,18 +282,16 @@ def train(docs: DataFrame) -> tuple[SuffixTree, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ending = lambda v: ((v >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40_503) % np.uint64(65_521)).astype(np.int64) % buckets
         for batch in batches:
-            found = [packed[text] for _, stream, starts in _streams(batch["text"])
-                     for _, packed, text in _segments(stream, starts)]
-            if found:
-                yield from _counted(np.concatenate(found), ending, buckets)
+            yield from _counted((packed[text] for _, stream, starts in _streams(batch["text"])
+                                 for _, packed, text in _segments(stream, starts)), ending, buckets)
 
     def grow(group: pa.Table) -> pa.Table:
         keys, values = grow_branches(*_sum_counts(group), after_one, least)
-        return pa.table({"key": keys.view(np.int64), "value": values})
+        return pa.table({"key": keys.view(np.int64), "value": values.astype(np.float32)})
 
     entries = (docs.select("text").mapInArrow(count, "bucket int, value binary, n binary")
-               .groupBy("bucket").applyInArrow(grow, "key long, value double").toPandas())
-    tree = SuffixTree(entries["key"].to_numpy(np.int64).view(np.uint64), entries["value"].to_numpy(np.float32), after_one)
+               .groupBy("bucket").applyInArrow(grow, "key long, value float").toArrow())
+    tree = SuffixTree(entries["key"].to_numpy().view(np.uint64), entries["value"].to_numpy(), after_one)
     return tree, int(pairs[:, [32, END]].sum() - pairs[END, END])  # two end marks in a row: a text without words
 
 
@@ -281,8 +301,7 @@ def frequent_words(docs: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = hash_words(*text_bytes(batch["text"]))[0]
-            yield from _counted(words, lambda v: (v % np.uint64(buckets)).astype(np.int64), buckets)
+            yield from _counted([hash_words(*text_bytes(batch["text"]))[0]], lambda v: (v % np.uint64(buckets)).astype(np.int64), buckets)
 
     def pick(group: pa.Table) -> pa.Table:
         word, n = _sum_counts(group)
