@@ -166,7 +166,7 @@ def _page_features(layout: np.ndarray, names: np.ndarray, edges: np.ndarray) ->
 def co_train(words: list[np.ndarray], layout: np.ndarray, names: np.ndarray, y: np.ndarray) -> QualityModel:
     """Fit on rows with y 1 (unwanted) or 0; rows with y -1 are the unlabelled pool."""
     labelled = np.flatnonzero(y >= 0)
-    edges = np.quantile(layout[labelled], np.linspace(0.02, 0.98, BINS), axis=0).T
+    edges = np.quantile(layout[labelled] if len(labelled) else layout, np.linspace(0.02, 0.98, BINS), axis=0).T
     page = _page_features(layout, names, edges)
     views = {"text": (View(1 << WORD_BITS), words, MIN_TIE),
              "page": (View(len(LAYOUT) * (BINS + 1) + 512), page, 0.0)}

@@ -87,13 +87,13 @@ def _streams(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield a, *symbol_stream(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a])
 
 
-def _segments(stream: np.ndarray, starts: np.ndarray, size: int = SEGMENT) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _segments(stream: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First position, packed contexts, and which positions are text rather than padding."""
     text = np.ones(len(stream), bool)
     for k in range(DEPTH):
         text[starts[:-1] + k] = False
-    for at in range(0, len(stream), size):
-        end = min(at + size, len(stream))
+    for at in range(0, len(stream), SEGMENT):
+        end = min(at + SEGMENT, len(stream))
         yield at, packed_contexts(stream, at, end), text[at:end]
 
 
@@ -222,10 +222,8 @@ class SuffixTree:
         """log10 probability of every text of a column."""
         out = np.zeros(len(column))
         for first, stream, starts in _streams(column):
-            for at, packed, text in _segments(stream, starts, MERGE_AT // 2):
-                kinds = np.unique(packed)  # walk the tree once for each distinct context
-                score = HashTable(kinds, self.log10(kinds)).find(packed)[0]
-                total = np.concatenate([[0.0], np.cumsum(np.where(text, score, 0), dtype=np.float64)])
+            for at, packed, text in _segments(stream, starts):
+                total = np.concatenate([[0.0], np.cumsum(np.where(text, self.log10(packed), 0), dtype=np.float64)])
                 inside = np.clip(starts - at, 0, len(packed))
                 out[first:first + len(starts) - 1] += total[inside[1:]] - total[inside[:-1]]
         return out
@@ -317,6 +315,12 @@ def frequent_words(docs: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray
     return word[order], n[~kinds][order], int(n[kinds].sum())
 
 
+def _by_document(doc: np.ndarray, base: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum scores and known words per document."""
+    one, at = np.unique(doc, return_inverse=True)
+    return one, np.bincount(at, weights=base), np.bincount(at, weights=known).astype(np.int64)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores of every document of `docs` (doc_id, text, held_out), learned from those not held out."""
     training = docs.filter("not held_out")
@@ -370,15 +374,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
                                 for x, w in zip(group["learn"], group["word"], strict=True)])
         _, at = np.unique(word, return_inverse=True)
         n = np.bincount(at, weights=learn)[at]
-        docs_here, row = np.unique(doc, return_inverse=True)
-        return pa.table({"doc_id": docs_here, "n_tokens": np.zeros(len(docs_here), np.int64),
-                         "n_known": np.bincount(row, weights=n > 0).astype(np.int64),
-                         "base_score": np.bincount(row, weights=np.log10(n + 0.1) - floor),
-                         "score": np.zeros(len(docs_here))})
-
+        sums = _by_document(doc, np.log10(n + 0.1) - floor, n > 0)
+        bucket = sums[0] % buckets
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = [(int(b), *(planes(x[order[cuts[b]:cuts[b + 1]]]) for x in sums)) for b in np.flatnonzero(np.diff(cuts))]
+        return pa.Table.from_batches([_rows(rows, ["bucket", "doc", "base", "known"])])
+
+    def per_document(group: pa.Table) -> pa.Table:
+        doc, base, known = _by_document(join_planes(group["doc"], np.int64), join_planes(group["base"], np.float64),
+                                        join_planes(group["known"], np.int64))
+        none = np.zeros(len(doc), np.int64)
+        return pa.table({"doc_id": doc, "n_tokens": none, "n_known": known, "base_score": base, "score": none * 0.0})
+
+    # Sums travel packed by document bucket: words meet their counts, then documents their words.
     rare = (docs.filter("doc_id is not null").select("doc_id", "text", "held_out")
             .mapInArrow(other_words, "bucket int, word binary, doc binary, learn binary")
-            .groupBy("bucket").applyInArrow(rare_part, schema))
+            .groupBy("bucket").applyInArrow(rare_part, "bucket int, doc binary, base binary, known binary")
+            .groupBy("bucket").applyInArrow(per_document, schema))
     parts = docs.select("doc_id", "text").mapInArrow(common_part, schema).unionByName(rare)
     return (parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in names[1:]))
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
