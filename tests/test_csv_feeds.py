@@ -50,3 +50,16 @@ def test_header_binding_missing_text_and_quarantine(spark, tmp_path):
     assert [(r.table_name, r.reason) for r in bad] == [("penalty_kicks", "converted is not int: yes")]
     report = ingest_feeds(spark, {"penalty_kicks": str(path)}, str(tmp_path / "out")).first()
     assert (report.rows_read, report.rows_loaded, report.rows_quarantined) == (4, 3, 1)
+
+
+def test_quoted_header_and_truncated_line(spark, tmp_path):
+    from tourneycast.sources.csv_feeds import ingest_csv
+    from tourneycast.sources.tables import SCHEMAS
+    columns = list(SCHEMAS["penalty_kicks"])
+    good = ["" for _ in columns]
+    good[columns.index("kick_id")] = "5"
+    path = tmp_path / "kicks.csv"
+    path.write_text(",".join(f'"{c}"' for c in columns) + "\n" + ",".join(good) + "\n6,WCX-1990\n")
+    got = ingest_csv(spark, str(path), "penalty_kicks")
+    assert [r.kick_id for r in got.loaded.collect()] == [5]
+    assert [(r.raw_line, "wrong number of fields" in r.reason) for r in got.quarantined.collect()] == [("6,WCX-1990", True)]

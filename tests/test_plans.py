@@ -42,3 +42,11 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     assert scans
     for unused in ("group_name", "match_date", "stage_name", "recorded_at"):
         assert all(unused not in line for line in scans), unused
+
+
+def test_panel_dedupes_by_hash_without_checkpoint(spark, sf0001):
+    df = jobs.career_snapshot(spark, sf0001)
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert plan.count("goals.parquet") == plan.count("penalty_kicks.parquet") == 1
+    assert "SortAggregate" not in plan and "first(" not in plan and "Scan ExistingRDD" not in plan

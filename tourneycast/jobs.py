@@ -30,6 +30,10 @@ def _full_features(spark: SparkSession, folder: str) -> DataFrame:
     return P.history_features(open_feeds(spark, folder))
 
 
+def _panel_values(spark: SparkSession, folder: str) -> DataFrame:
+    return P.panel_values(open_feeds(spark, folder))
+
+
 # Scope and scalar views -------------------------------------------------------
 
 SCOPE_COLUMNS = ["appearance_id", "tournament_id", "match_id", "team_id", "team_name",
@@ -166,7 +170,7 @@ def feature_vector(spark: SparkSession, folder: str) -> DataFrame:
 def temporal_split_summary(spark: SparkSession, folder: str,
                            holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """Rows, teams and editions of the training and holdout splits."""
-    full = _full_features(spark, folder)
+    full = _panel_values(spark, folder)
     split = (F.when(F.col("year") < holdout_year, F.lit("train"))
              .when(F.col("year") == holdout_year, F.lit("holdout")))
     sizes = (full.select(split.alias("split"), "team_id", "tournament_id")
@@ -187,42 +191,42 @@ def temporal_split_summary(spark: SparkSession, folder: str,
 def label_codec(spark: SparkSession, folder: str) -> DataFrame:
     """Observed stage labels, indexed in ascending code-point order."""
     from tourneycast.models.labels import label_index
-    return label_index(_full_features(spark, folder))
+    return label_index(_panel_values(spark, folder))
 
 
 def balanced_weights(spark: SparkSession, folder: str,
                      holdout_year: int = HOLDOUT_YEAR) -> DataFrame:
     """Class-balancing weights of the stage labels in the training split."""
     from tourneycast.models.labels import class_weights
-    train = _full_features(spark, folder).filter(F.col("year") < holdout_year)
+    train = _panel_values(spark, folder).filter(F.col("year") < holdout_year)
     return class_weights(train)
 
 
 # Careers and the roster -------------------------------------------------------
 
 def career_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return careers.career_snapshot(_full_features(spark, folder))
+    return careers.career_snapshot(_panel_values(spark, folder))
 
 
 def career_snapshot_by_code(spark: SparkSession, folder: str) -> DataFrame:
     feeds = open_feeds(spark, folder)
-    return careers.career_snapshot_by_code(P.history_features(feeds), feeds.teams)
+    return careers.career_snapshot_by_code(P.panel_values(feeds), feeds.teams)
 
 
 def latest_values(spark: SparkSession, folder: str) -> DataFrame:
-    return careers.latest_values(_full_features(spark, folder))
+    return careers.latest_values(_panel_values(spark, folder))
 
 
 def forecast_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     feeds = open_feeds(spark, folder)
-    full = P.history_features(feeds)
+    full = P.panel_values(feeds)
     return careers.forecast_rows(feeds.roster, careers.career_snapshot(full),
                                  careers.latest_values(full))
 
 
 def template_align(spark: SparkSession, folder: str) -> DataFrame:
     feeds = open_feeds(spark, folder)
-    by_code = careers.career_snapshot_by_code(P.history_features(feeds), feeds.teams)
+    by_code = careers.career_snapshot_by_code(P.panel_values(feeds), feeds.teams)
     return careers.template_align(feeds.roster, by_code)
 
 
@@ -232,10 +236,14 @@ def roster_row_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 # Quality checks and descriptive reports ---------------------------------------
 
-def input_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+def input_validation_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The validation report, written as a table to `out_dir` (a new run folder if unset) and read back."""
     feeds = open_feeds(spark, folder)
-    return quality.input_validation_report(feeds.appearances, feeds.goals, feeds.kicks,
-                                           feeds.tournaments)
+    report = quality.input_validation_report(feeds.appearances, feeds.goals, feeds.kicks,
+                                             feeds.tournaments)
+    path = f"{out_dir or FC.new_run_folder(spark)}/input_validation_report"
+    report.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def mirror_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +342,7 @@ def holdout_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Goal blend and stage vote beside the training-mean and majority-label baselines."""
+    """The goal regressors and their blend beside predicting the training mean."""
     return V.validation_summary(spark, _full_features(spark, folder), _input_key(spark, folder))
 
 
@@ -350,10 +358,15 @@ def tournament_forecast(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def forecast_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The roster forecast with team names, most predicted goals first."""
+    """Predicted goals of the roster, with team names, most goals first."""
+    feeds = open_feeds(spark, folder)
+    return FC.forecast_ranking(FC.goal_forecast(P.history_features(feeds), feeds.roster, _input_key(spark, folder)))
+
+
+def goal_forecast_by_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted goals per roster entry, matched to history by team code, so renamed teams keep theirs."""
     feeds = open_feeds(spark, folder)
-    scores = FC.forecast_scores(P.history_features(feeds), feeds.roster, _input_key(spark, folder))
-    return FC.forecast_ranking(scores)
+    return FC.goal_forecast_by_code(P.history_features(feeds), feeds.roster, feeds.teams, _input_key(spark, folder))
 
 
 def forecast_run(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

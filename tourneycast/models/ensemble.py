@@ -3,9 +3,9 @@
 Training rows are the feature rows (32 features assembled into one vector,
 persisted once and reused by every fit). Members are independent, so they
 are submitted concurrently from driver threads; each fit is itself a
-distributed MLlib job. Fitted ensembles are kept per (input, split) for
-the life of the process, so a holdout report and the member reports of the
-same split share one set of fits.
+distributed MLlib job. Given a cache key for the state of the input, fitted
+ensembles are kept for the life of the process, so a holdout report and the
+member reports of the same split share one set of fits.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ from tourneycast.plans.panel import FEATURE_COLUMNS
 
 MAX_PARALLEL_FITS = 8
 
-# Training rows per partition of the fitted table (a row is about 300 bytes).
-# Boosting runs several Spark jobs per round, so a small table split into
-# many partitions pays per-task overhead on every job; a large one still
-# spreads over as many partitions as its size needs.
-TRAIN_ROWS_PER_PARTITION = 250_000
+# Most partitions of the training table. Boosting runs several Spark jobs per
+# round, so few partitions suit small tables; raise the setting for large ones.
+# It does not follow the table's size: MLlib samples rows by partition, and the
+# same settings should mean the same sampling.
+PARTITIONS_CONF = "spark.tourneycast.train.partitions"
+DEFAULT_PARTITIONS = 4
 
 
 def assemble(full: DataFrame) -> DataFrame:
@@ -74,6 +75,11 @@ _CACHE: dict[tuple, Ensembles] = {}
 _LOCK = threading.Lock()
 
 
+def cache_id(key: object, regressors: tuple[L.Member, ...], classifiers: tuple[L.Member, ...]) -> tuple:
+    """Input state plus every setting of every member."""
+    return (key, repr(regressors), repr(classifiers))
+
+
 def fit_ensembles(train_full: DataFrame, labels: list[str],
                   regressors: tuple[L.Member, ...] | None = None,
                   classifiers: tuple[L.Member, ...] | None = None,
@@ -83,7 +89,7 @@ def fit_ensembles(train_full: DataFrame, labels: list[str],
     classifiers = L.CLASSIFIERS if classifiers is None else classifiers
     key = None
     if cache_key is not None:
-        key = (cache_key, tuple(m.name for m in regressors), tuple(m.name for m in classifiers))
+        key = cache_id(cache_key, regressors, classifiers)
         with _LOCK:
             if key in _CACHE:
                 return _CACHE[key]
@@ -95,7 +101,7 @@ def fit_ensembles(train_full: DataFrame, labels: list[str],
              .select(L.FEATURES, L.GOALS, L.STAGE_INDEX, L.WEIGHT))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     n = train.count()
-    parts = max(1, -(-n // TRAIN_ROWS_PER_PARTITION))
+    parts = int(train.sparkSession.conf.get(PARTITIONS_CONF, str(DEFAULT_PARTITIONS)))
     cached = train
     if parts < train.rdd.getNumPartitions():
         train = cached.coalesce(parts)

@@ -54,7 +54,7 @@ class Prior:
 
 
 def _exact(c: Column, integral: bool) -> Column:
-    return c.cast(DecimalType(38, 0)) if integral else c.cast("double")
+    return c.cast("bigint") if integral else c.cast("double")
 
 
 def prior_aggregates(df: DataFrame, key: list[str], order: list[str],
@@ -151,9 +151,9 @@ def prior_aggregates(df: DataFrame, key: list[str], order: list[str],
             squares = (F.coalesce(F.col(f"_pss_{c}"), F.lit(0))
                        + F.coalesce(F.col(f"_lss_{c}"), F.lit(0)))
             if integral[c]:
-                n = cnt.cast(DecimalType(38, 0))
                 # Exact integer numerator n*sum(x^2) - sum(x)^2, then one division.
-                numer = (n * squares - total * total).cast("double")
+                n, whole = cnt.cast(DecimalType(19, 0)), total.cast(DecimalType(19, 0))
+                numer = (n * squares - whole * whole).cast("double")
                 var = numer / (cnt.cast("double") * (cnt - 1).cast("double"))
             else:
                 var = ((squares - total * total / cnt) / (cnt - 1)).cast("double")

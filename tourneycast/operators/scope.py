@@ -26,9 +26,14 @@ def in_scope_editions(tournaments: DataFrame,
 
 def scope_rows(feed: DataFrame, tournaments: DataFrame, row_key: str,
                years: tuple[int, ...] = IN_SCOPE_YEARS,
-               gender: str = IN_SCOPE_GENDER) -> DataFrame:
+               gender: str = IN_SCOPE_GENDER,
+               columns: tuple[str, ...] | None = None) -> DataFrame:
     """In-scope rows of one feed, each row key once, with the parsed `year`.
 
+    With `columns` (the row key among them), only those are read, and copies
+    are removed by a hashed distinct over them. Every step built on the result
+    then has the same subplan below it, which Spark runs once and shares.
+
     Copies share every column, so deduplicating on
     (tournament_id, team_id, row_key) equals deduplicating on the row key.
     The dedupe is an aggregate with a map-side partial step, so a row
@@ -38,6 +43,8 @@ def scope_rows(feed: DataFrame, tournaments: DataFrame, row_key: str,
     """
     kept = feed.join(in_scope_editions(tournaments, years, gender),
                      "tournament_id", "left_semi")
+    if columns:
+        return kept.select(*columns).distinct().withColumn("year", edition_year("tournament_id"))
     return (kept.dropDuplicates(["tournament_id", "team_id", row_key])
             .select(*feed.columns, edition_year("tournament_id").alias("year")))
 

@@ -32,9 +32,15 @@ def new_run_folder(spark: SparkSession, base: str | None = None) -> str:
     return f"{root.rstrip('/')}/tourneycast-run-{uuid.uuid4().hex[:12]}"
 
 
-def refit_all(full: DataFrame, cache_key: object) -> E.Ensembles:
+def refit_all(full: DataFrame, cache_key: object = None) -> E.Ensembles:
     """All eight members retrained on every feature row, holdout included."""
-    return E.fit_ensembles(full, E.vocabulary(full), cache_key=(cache_key, "all"))
+    return E.fit_ensembles(full, E.vocabulary(full), cache_key=None if cache_key is None else (cache_key, "all"))
+
+
+def refit_goals(full: DataFrame, cache_key: object = None) -> E.Ensembles:
+    """The four goal regressors retrained on every feature row."""
+    return E.fit_ensembles(full, E.vocabulary(full), L.REGRESSORS, (),
+                           None if cache_key is None else (cache_key, "all"))
 
 
 def _tree_count(fitted: object) -> int:
@@ -69,7 +75,32 @@ def refit_summary(spark: SparkSession, ens: E.Ensembles, full: DataFrame) -> Dat
                                        "in_sample_f1 double")
 
 
-def forecast_scores(full: DataFrame, roster: DataFrame, cache_key: object) -> DataFrame:
+def goal_forecast(full: DataFrame, roster: DataFrame, cache_key: object = None) -> DataFrame:
+    """row_pos, team_name, ID and total_goals for every roster row."""
+    ens = refit_goals(full, cache_key)
+    rows = careers.forecast_rows(roster, careers.career_snapshot(full), careers.latest_values(full))
+    return ens.score(E.assemble(rows)).select(
+        "row_pos", "team_name", row_id("team_name").alias("ID"), count_round(ens.blend()).alias("total_goals"))
+
+
+def goal_forecast_by_code(full: DataFrame, roster: DataFrame, teams: DataFrame,
+                          cache_key: object = None) -> DataFrame:
+    """row_pos, ID (the entry's own) and total_goals, in roster order.
+
+    History is pooled by team code and matched by the code that ends the
+    entry id, so a team keeps its record under a new name.
+    """
+    ens = refit_goals(full, cache_key)
+    coded = careers.with_team_code(full, teams)
+    entries = roster.withColumn("team_code", F.substring_index("entry_id", "_", -1))
+    rows = careers.forecast_rows(entries, careers.career_snapshot(coded, "team_code"),
+                                 careers.latest_values(coded, "team_code"), "team_code")
+    scored = ens.score(E.assemble(rows)).select("row_pos", count_round(ens.blend()).alias("total_goals"))
+    return (roster.select("row_pos", F.col("entry_id").alias("ID")).join(scored, "row_pos")
+            .select("row_pos", "ID", "total_goals").orderBy("row_pos"))
+
+
+def forecast_scores(full: DataFrame, roster: DataFrame, cache_key: object = None) -> DataFrame:
     """row_pos, team_name, ID, total_goals, Target for every roster row."""
     ens = refit_all(full, cache_key)
     rows = careers.forecast_rows(roster, careers.career_snapshot(full),
@@ -92,7 +123,7 @@ def forecast_ranking(scores: DataFrame) -> DataFrame:
     Ties on goals are ordered by team name, then roster position. The sort
     is a range-partitioned global sort, so no task holds the whole roster.
     """
-    return (scores.select("row_pos", "team_name", "ID", "total_goals", "Target")
+    return (scores.select("row_pos", "team_name", "ID", "total_goals")
             .orderBy(F.desc("total_goals"), "team_name", "row_pos"))
 
 

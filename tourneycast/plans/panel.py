@@ -50,12 +50,20 @@ PANEL_DEFAULTS = {
 }
 
 
+# What the panel's blocks read of each feed.
+APPEARANCE_COLUMNS = (
+    "appearance_id", "tournament_id", "match_id", "team_id", "team_name", "opponent_id", "stage_name",
+    *rollups.TOTAL_SUMS.values())
+GOAL_COLUMNS = ("goal_id", "tournament_id", "team_id", "own_goal", "penalty", "minute_regulation", "match_period")
+KICK_COLUMNS = ("kick_id", "tournament_id", "team_id", "converted")
+
+
 def scoped_feeds(feeds: Feeds) -> tuple[DataFrame, DataFrame, DataFrame]:
     """In-scope, de-duplicated appearance, goal and kick rows."""
     t = feeds.tournaments
-    return (scope_rows(feeds.appearances, t, "appearance_id"),
-            scope_rows(feeds.goals, t, "goal_id"),
-            scope_rows(feeds.kicks, t, "kick_id"))
+    return (scope_rows(feeds.appearances, t, "appearance_id", columns=APPEARANCE_COLUMNS),
+            scope_rows(feeds.goals, t, "goal_id", columns=GOAL_COLUMNS),
+            scope_rows(feeds.kicks, t, "kick_id", columns=KICK_COLUMNS))
 
 
 def feature_panel(apps: DataFrame, goals: DataFrame, kicks: DataFrame) -> DataFrame:
@@ -108,6 +116,14 @@ def finish_features(hist: DataFrame) -> DataFrame:
     return feats.na.fill(0, subset=numeric)
 
 
+def panel_values(feeds: Feeds) -> DataFrame:
+    """The panel without history features, numeric nulls as 0: enough for careers, labels and splits."""
+    panel = feature_panel(*scoped_feeds(feeds))
+    numeric = [f.name for f in panel.schema.fields
+               if f.dataType.typeName() in ("integer", "long", "double", "float", "short")]
+    return panel.na.fill(0, subset=numeric)
+
+
 def feature_rows(panel: DataFrame, chunks: int | None = None) -> DataFrame:
     """Full panel plus the 32 features, nulls filled with 0."""
     return finish_features(with_history(panel, chunks=chunks))

@@ -23,6 +23,9 @@ DEFAULT_CONF: dict[str, str] = {
     # History scans checkpoint an intermediate table; let Spark delete those
     # files (only ones this application wrote) once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (every seen row key) lives on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

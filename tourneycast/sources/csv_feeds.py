@@ -42,13 +42,16 @@ def ingest_csv(spark: SparkSession, path: str, table: str) -> Ingested:
     if missing:
         raise ValueError(f"{table}: header lacks {missing}")
     raw_schema = ", ".join(f"`{c}` STRING" for c in header)
-    header_line = ",".join(header)
+    # The parser fills `_malformed` if a line has too few or too many fields.
+    parsed = F.from_csv("value", f"{raw_schema}, `_malformed` STRING",
+                        {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_malformed"})
+    is_header = F.forall(F.array(*[F.col(f"r.`{c}`").eqNullSafe(F.lit(c)) for c in header]), lambda same: same)
     lines = (spark.read.text(path)
-             .filter(F.col("value") != header_line)
              .filter(F.length("value") > 0)
-             .select(F.col("value").alias("raw_line"),
-                     F.from_csv("value", raw_schema, CSV_OPTIONS).alias("r")))
-    typed_cols, problems = [], []
+             .select(F.col("value").alias("raw_line"), parsed.alias("r"))
+             .filter(~is_header))
+    typed_cols = []
+    problems = [F.when(F.col("r._malformed").isNotNull(), F.lit("wrong number of fields"))]
     for c, t in declared.items():
         raw = F.col(f"r.`{c}`")
         text = F.when(raw != MISSING_TEXT, raw)
