@@ -73,8 +73,14 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+def _shares(profiles: np.ndarray) -> np.ndarray:
+    """Rows of counts as shares of their sum."""
+    x = profiles.astype(np.float32)
+    return x / np.maximum(x.sum(1, keepdims=True), 1)
+
+
 def fit(profiles: np.ndarray, labels: list[str], seed: int = 7) -> LanguageModel:
-    """Train on profiles (rows x BUCKETS) and their languages; every tenth row calibrates."""
+    """Train on profiles (rows x BUCKETS, any scale) and their languages; every tenth row calibrates."""
     languages = sorted(set(labels))
     y = np.searchsorted(languages, labels)
     rng = np.random.default_rng(seed)
@@ -86,7 +92,7 @@ def fit(profiles: np.ndarray, labels: list[str], seed: int = 7) -> LanguageModel
     train = np.flatnonzero(~held)
     for _ in range(max(EPOCHS, 2000 * BATCH // max(len(train), 1) // 4)):
         for rows in np.array_split(rng.permutation(train), max(1, len(train) // BATCH)):
-            x = profiles[rows].astype(np.float32)
+            x = _shares(profiles[rows])
             hidden = x @ embed
             error = _softmax(hidden @ weight + bias)
             error[np.arange(len(rows)), y[rows]] -= 1
@@ -95,7 +101,7 @@ def fit(profiles: np.ndarray, labels: list[str], seed: int = 7) -> LanguageModel
             for value, total, step in zip((embed, weight, bias), spread, steps, strict=True):
                 total += step * step
                 value -= 0.1 * step / np.sqrt(total)
-    z, truth = (profiles[held] @ embed) @ weight + bias, y[held]
+    z, truth = (_shares(profiles[held]) @ embed) @ weight + bias, y[held]
     heat, reject = 1.0, 0.0
     if len(truth):
         def loss(t: float) -> float:
@@ -129,10 +135,9 @@ def train(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel | None:
               .toPandas().sort_values("doc_id", kind="stable"))
     if sample.empty:
         return None
-    profiles = np.stack([np.frombuffer(x, np.uint16) for x in sample["profile"]]).astype(np.float32)
-    sums = profiles.sum(1, keepdims=True)
-    profiles /= np.maximum(sums, 1)
-    return fit(profiles, list(sample["label"]))
+    labels = list(sample["label"])
+    profiles = np.frombuffer(b"".join(sample.pop("profile")), np.uint16).reshape(-1, BUCKETS)
+    return fit(profiles, labels)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
