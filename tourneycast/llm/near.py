@@ -15,8 +15,11 @@ uniform sample of the union. Steps:
    proportion to list entries.
 4. The union-sketch estimate drops pairs far below the threshold, and the exact
    overlap of the full sets confirms the others.
-5. Lists that still hold several components have all their cross-component
-   pairs tested the same way, so no link is lost to step 3.
+5. Step 3 tests documents against a centre, not against each other. Links that
+   it leaves out, between documents of different components, are found through
+   the centre: two similar documents either share a shingle that the centre
+   lacks, or differ from it in almost the same way; see `_around_centres`.
+   Documents with different centres are compared within their common lists.
 
 Null and empty texts have an empty set and link with nothing. Rows that repeat
 a doc_id count as copies under one id. A row without doc_id stays by itself.
@@ -66,14 +69,18 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             rows = [(len(s), int((mix(s).sum(dtype=np.uint64) >> np.uint64(1))),
                      int(np.bitwise_xor.reduce(mix(s ^ np.uint64(0xA5A5A5A5))) >> np.uint64(1)),
-                     (s[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
+                     (s[:SKETCH] >> np.uint64(32)).astype(np.uint32).view(np.int32))
                     for s in shingle_sets(batch["text"], width)]
             n, one, two, kept = zip(*rows, strict=True) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array(one, pa.int64()), pa.array(two, pa.int64()),
-                 pa.array(kept, pa.binary())], ["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+                 pa.array(kept, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_a long, set_b long, sketch binary")
+        sketch, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<int>")
+
+
+def _sketch(column: pa.Scalar) -> np.ndarray:
+    return column.values.to_numpy().view(np.uint32)
 
 
 def _inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
@@ -82,7 +89,7 @@ def _inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keys, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for doc, size, sketch in zip(batch["id"].to_numpy(), batch["n_shingles"].to_numpy(), batch["sketch"], strict=True):
-                values = np.frombuffer(sketch.as_buffer(), np.uint32).astype(np.uint64)
+                values = _sketch(sketch).astype(np.uint64)
                 for length in run_lengths(int(size), percent):
                     n = len(values) - length + 1
                     if n < 1:
@@ -106,8 +113,8 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose sizes allow the similarity and whose sketches come near it."""
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [union_estimate(np.frombuffer(a.as_buffer(), np.uint32), np.frombuffer(b.as_buffer(), np.uint32))
-                    >= percent / 100 - ESTIMATE_MARGIN for a, b in zip(batch["sketch_a"], batch["sketch_b"], strict=True)]
+            keep = [union_estimate(_sketch(a), _sketch(b)) >= percent / 100 - ESTIMATE_MARGIN
+                    for a, b in zip(batch["sketch_a"], batch["sketch_b"], strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda name: sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
@@ -117,8 +124,15 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "sketch_a", "sketch_b").mapInArrow(estimate, "a long, b long"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets overlap in at least `percent` of their union."""
+def _compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) with the exact comparison of their full shingle sets.
+
+    `linked` says whether they overlap in at least `percent` of their union;
+    `size` is b's number of shingles, `missing` how many of a's it lacks, and
+    `n_added` how many it has beyond a's. `added` holds the first of those by
+    hash: a document similar to b lacks at most size * (100 - percent) / percent
+    of b's shingles, so one more than that is enough to meet it.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
@@ -129,22 +143,71 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
         reader = zstandard.ZstdDecompressor()
         last, known = None, None
         for batch in batches:
-            keep = []
-            for a, text_a, text_b in zip(batch["a"].to_pylist(), batch["packed_a"], batch["packed_b"], strict=True):
+            rows = []
+            for a, b, text_a, text_b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), batch["packed_a"], batch["packed_b"], strict=True):
                 read = lambda packed: next(shingle_sets(pa.array([reader.decompress(packed.as_py()).decode()]), width))
                 if a != last:
                     last, known = a, read(text_a)
                 other = read(text_b)
-                both = len(np.intersect1d(known, other, assume_unique=True))
-                keep.append(100 * both >= percent * (len(known) + len(other) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                added = np.setdiff1d(other, known, assume_unique=True)
+                both = len(other) - len(added)
+                rows.append((a, b, 100 * both >= percent * (len(known) + len(added)), len(other), len(known) - both,
+                             len(added), added[:len(other) * (100 - percent) // percent + 1].view(np.int64)))
+            columns = zip(*rows, strict=True) if rows else [()] * 7
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 3, pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                                             ["a", "b", "linked", "size", "missing", "n_added", "added"])
 
     wanted = stored(pairs.select(F.col("a").alias("wanted")).unionByName(pairs.select(F.col("b").alias("wanted"))).distinct())
     texts = stored(docs.select("doc_id", "text").join(wanted.hint("merge"), F.col("doc_id") == F.col("wanted"), "left_semi")
                    .mapInArrow(pack, "id long, packed binary").groupBy("id").agg(F.first("packed").alias("packed")))
     side = lambda name: texts.select(F.col("id").alias(name), F.col("packed").alias(f"packed_{name}"))
     return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "packed_a", "packed_b")
-            .mapInArrow(compare, "a long, b long"))
+            .mapInArrow(compare, "a long, b long, linked boolean, size long, missing long, n_added long, added array<long>"))
+
+
+def _sides(table: DataFrame, *shared: str) -> tuple[DataFrame, DataFrame]:
+    """Two copies of a table for a self join, other columns ending in _x and _y."""
+    return tuple(table.select(*shared, *(F.col(c).alias(f"{c}_{s}") for c in table.columns if c not in shared)) for s in "xy")
+
+
+def _around_centres(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of one centre's documents that may be similar, though in different components.
+
+    If two documents share no shingle that the centre lacks, they differ in all
+    they added and at least in the difference of what they miss. That must not
+    exceed (100 - percent) / (100 + percent) of their sizes. If both were linked
+    to the centre they would be in one component, so one of them is not.
+    """
+    entries = members.select("centre", "id", "component", F.explode("added").alias("shingle"))
+    open_ = (entries.groupBy("centre", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("centre", "shingle"))
+    x, y = _sides(entries.join(open_, ["centre", "shingle"]), "centre", "shingle")
+    sharing = x.join(y, ["centre", "shingle"]).filter("component_x < component_y")
+    figures = members.select("centre", "id", "component", "size", "missing", "n_added", "linked")
+    x, y = _sides(figures, "centre")
+    apart = F.col("n_added_x") + F.col("n_added_y") + F.abs(F.col("missing_x") - F.col("missing_y"))
+    alike = x.filter("not linked_x").join(y, "centre").filter(
+        (F.col("component_x") != F.col("component_y"))
+        & (apart * (100 + percent) <= (F.col("size_x") + F.col("size_y")) * (100 - percent)))
+    return sharing.select("id_x", "id_y").unionByName(alike.select("id_x", "id_y"))
+
+
+def _across_centres(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one list with different centres and components, if sizes and sketches allow a link.
+
+    Values that both sketches hold are at least as many as the union estimate counts.
+    """
+    open_ = (lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min("centre").alias("one"), F.max("centre").alias("other"))
+             .filter("low < high and one < other").select("key"))
+    x, y = _sides(lists.join(open_, "key"), "key")
+    both = F.size(F.array_intersect("sketch_x", "sketch_y"))
+    length = F.greatest(F.size("sketch_x"), F.size("sketch_y"))
+    return (x.join(y, "key").filter(
+        (F.col("component_x") < F.col("component_y")) & (F.col("centre_x") != F.col("centre_y"))
+        & (F.least("n_shingles_x", "n_shingles_y") * 100 >= F.greatest("n_shingles_x", "n_shingles_y") * percent)
+        & (both >= (percent / 100 - ESTIMATE_MARGIN) * length)).select("id_x", "id_y"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,25 +229,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     centre = (lists.join(weight, "id").groupBy("key")
               .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("a")))
     star = stored(lists.join(centre, "key").filter("id <> a").select("a", F.col("id").alias("b")).distinct())
-    links = stored(_confirmed(stored(_likely(star, sets, percent)), docs, width, percent))
-    found = components(links)
-
-    placed = (lists.join(found, "id", "left")
-              .select("key", "id", F.coalesce("component", "id").alias("component")))
-    open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low < high").select("key"))
-    rest = stored(placed.join(open_keys, "key").join(sets.select("id", "n_shingles"), "id"))
-    left, right = (rest.select("key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n_shingles"))) for s in "xy")
-    crossing = (left.join(right, (left.key == right.key) & (F.col("component_x") < F.col("component_y"))
-                          & (F.col("n_shingles_x") * 100 >= F.col("n_shingles_y") * percent)
-                          & (F.col("n_shingles_y") * 100 >= F.col("n_shingles_x") * percent))
+    compared = stored(_compared(stored(_likely(star, sets, percent)), docs, width, percent))
+    links = compared.filter("linked").select("a", "b")
+    found = components(links).withColumnRenamed("id", "placed")
+
+    # Each document's own centre is the one on most lists among those it was compared with.
+    component = F.coalesce("component", "id").alias("component")
+    own = (compared.join(weight.withColumnRenamed("id", "a"), "a").groupBy(F.col("b").alias("id"))
+           .agg(F.max_by(F.struct(F.col("a").alias("centre"), "linked", "size", "missing", "n_added", "added"),
+                         F.struct("weight", -F.col("a"))).alias("own")).select("id", "own.*"))
+    own = stored(own.join(found, F.col("id") == F.col("placed"), "left").select(*own.columns, component))
+    placed = stored(lists.select("key", "id").join(sets.select("id", "n_shingles", "sketch"), "id")
+                    .join(found, F.col("id") == F.col("placed"), "left").join(own.select("id", "centre"), "id", "left")
+                    .select("key", "id", "n_shingles", "sketch", component, F.coalesce("centre", "id").alias("centre")))
+    crossing = (_around_centres(own, percent).unionByName(_across_centres(placed, percent))
                 .select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct())
     tested = star.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     crossing = stored(_likely(crossing.join(tested, ["a", "b"], "left_anti"), sets, percent))
     if not crossing.isEmpty():
-        found = components(links.unionByName(_confirmed(crossing, docs, width, percent)))
+        more = _compared(crossing, docs, width, percent).filter("linked").select("a", "b")
+        found = components(links.unionByName(more)).withColumnRenamed("id", "placed")
 
-    member = sets.join(found, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
+    member = sets.join(found, F.col("id") == F.col("placed"), "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     return (sketched.join(member, same, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
             .select("doc_id", "n_shingles", "component_id",
