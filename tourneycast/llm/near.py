@@ -179,17 +179,27 @@ def _around_centres(members: DataFrame, percent: int) -> DataFrame:
     exceed (100 - percent) / (100 + percent) of their sizes. If both were linked
     to the centre they would be in one component, so one of them is not.
     """
-    entries = members.select("centre", "id", "component", F.explode("added").alias("shingle"))
+    figures = ["size", "missing", "n_added"]
+    room = (F.col("size_x") + F.col("size_y")) * (100 - percent)  # of differing shingles, times 100 + percent
+    added = F.col("n_added_x") + F.col("n_added_y")
+    missed = F.abs(F.col("missing_x") - F.col("missing_y"))
+
+    entries = members.select("centre", "id", "component", *figures, (F.size("added") == F.col("n_added")).alias("whole"),
+                             F.explode("added").alias("shingle"))
     open_ = (entries.groupBy("centre", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("centre", "shingle"))
     x, y = _sides(entries.join(open_, ["centre", "shingle"]), "centre", "shingle")
-    sharing = x.join(y, ["centre", "shingle"]).filter("component_x < component_y")
-    figures = members.select("centre", "id", "component", "size", "missing", "n_added", "linked")
-    x, y = _sides(figures, "centre")
-    apart = F.col("n_added_x") + F.col("n_added_y") + F.abs(F.col("missing_x") - F.col("missing_y"))
+    least = F.abs(F.col("n_added_x") - F.col("n_added_y")) + missed
+    sharing = (x.join(y, ["centre", "shingle"])
+               .filter((F.col("component_x") < F.col("component_y")) & (least * (100 + percent) <= room))
+               .groupBy("id_x", "id_y", "whole_x", "whole_y", *(f"{c}_{s}" for c in figures for s in "xy"))
+               .agg(F.count("*").alias("common"))
+               # Where all added shingles are listed, `common` is exact.
+               .filter(~(F.col("whole_x") & F.col("whole_y"))
+                       | ((added + missed - 2 * F.col("common")) * (100 + percent) <= room)))
+    x, y = _sides(members.select("centre", "id", "component", *figures, "linked"), "centre")
     alike = x.filter("not linked_x").join(y, "centre").filter(
-        (F.col("component_x") != F.col("component_y"))
-        & (apart * (100 + percent) <= (F.col("size_x") + F.col("size_y")) * (100 - percent)))
+        (F.col("component_x") != F.col("component_y")) & ((added + missed) * (100 + percent) <= room))
     return sharing.select("id_x", "id_y").unionByName(alike.select("id_x", "id_y"))
 
 
