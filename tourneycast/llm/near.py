@@ -42,6 +42,7 @@ from tourneycast.llm.words import mix, shingle_sets
 
 SKETCH = 64
 ESTIMATE_MARGIN = 0.25
+PAIRS_PER_BATCH = 500
 
 
 @lru_cache(maxsize=4096)
@@ -239,7 +240,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     centre = (lists.join(weight, "id").groupBy("key")
               .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("a")))
     star = stored(lists.join(centre, "key").filter("id <> a").select("a", F.col("id").alias("b")).distinct())
-    compared = stored(_compared(stored(_likely(star, sets, percent)), docs, width, percent))
+    compared = stored(_compared(stored(_likely(star, sets, percent)), docs, width, percent), PAIRS_PER_BATCH)
     links = compared.filter("linked").select("a", "b")
     found = components(links).withColumnRenamed("id", "placed")
 
@@ -257,7 +258,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     tested = star.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     crossing = stored(_likely(crossing.join(tested, ["a", "b"], "left_anti"), sets, percent))
     if not crossing.isEmpty():
-        more = _compared(crossing, docs, width, percent).filter("linked").select("a", "b")
+        more = stored(_compared(crossing, docs, width, percent).filter("linked").select("a", "b"), PAIRS_PER_BATCH)
         found = components(links.unionByName(more)).withColumnRenamed("id", "placed")
 
     member = sets.join(found, F.col("id") == F.col("placed"), "left").select(*same, F.coalesce("component", "id").alias("component_id"))
