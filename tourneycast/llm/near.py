@@ -130,9 +130,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
 
     `linked` says whether they overlap in at least `percent` of their union;
     `size` is b's number of shingles, `missing` how many of a's it lacks, and
-    `n_added` how many it has beyond a's. `added` holds the first of those by
-    hash: a document similar to b lacks at most size * (100 - percent) / percent
-    of b's shingles, so one more than that is enough to meet it.
+    `n_added` how many it has beyond a's, which `added` lists.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
@@ -153,7 +151,7 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
                 added = np.setdiff1d(other, known, assume_unique=True)
                 both = len(other) - len(added)
                 rows.append((a, b, 100 * both >= percent * (len(known) + len(added)), len(other), len(known) - both,
-                             len(added), added[:len(other) * (100 - percent) // percent + 1].view(np.int64)))
+                             len(added), added.view(np.int64)))
             columns = zip(*rows, strict=True) if rows else [()] * 7
             kinds = [pa.int64(), pa.int64(), pa.bool_(), *[pa.int64()] * 3, pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
@@ -185,19 +183,16 @@ def _around_centres(members: DataFrame, percent: int) -> DataFrame:
     added = F.col("n_added_x") + F.col("n_added_y")
     missed = F.abs(F.col("missing_x") - F.col("missing_y"))
 
-    entries = members.select("centre", "id", "component", *figures, (F.size("added") == F.col("n_added")).alias("whole"),
-                             F.explode("added").alias("shingle"))
+    entries = members.select("centre", "id", "component", *figures, F.explode("added").alias("shingle"))
     open_ = (entries.groupBy("centre", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("centre", "shingle"))
     x, y = _sides(entries.join(open_, ["centre", "shingle"]), "centre", "shingle")
     least = F.abs(F.col("n_added_x") - F.col("n_added_y")) + missed
     sharing = (x.join(y, ["centre", "shingle"])
                .filter((F.col("component_x") < F.col("component_y")) & (least * (100 + percent) <= room))
-               .groupBy("id_x", "id_y", "whole_x", "whole_y", *(f"{c}_{s}" for c in figures for s in "xy"))
+               .groupBy("id_x", "id_y", *(f"{c}_{s}" for c in figures for s in "xy"))
                .agg(F.count("*").alias("common"))
-               # Where all added shingles are listed, `common` is exact.
-               .filter(~(F.col("whole_x") & F.col("whole_y"))
-                       | ((added + missed - 2 * F.col("common")) * (100 + percent) <= room)))
+               .filter((added + missed - 2 * F.col("common")) * (100 + percent) <= room))
     x, y = _sides(members.select("centre", "id", "component", *figures, "linked"), "centre")
     alike = x.filter("not linked_x").join(y, "centre").filter(
         (F.col("component_x") != F.col("component_y")) & ((added + missed) * (100 + percent) <= room))
