@@ -13,8 +13,9 @@ uniform sample of the union. Steps:
 3. In every list, each document is paired with the one that shares most lists,
    which for a family of copies is close to the original. This keeps pairs in
    proportion to list entries.
-4. The union-sketch estimate drops pairs far below the threshold, and the exact
-   overlap of the full sets confirms the others.
+4. The union-sketch estimate drops dissimilar pairs, and the exact overlap of
+   the full sets confirms links. Pairs down to half the threshold are measured
+   too, since step 5 needs to know how a document differs from its centre.
 5. Step 3 tests documents against a centre, not against each other. Links that
    it leaves out, between documents of different components, are found through
    the centre: two similar documents either share a shingle that the centre
@@ -235,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     centre = (lists.join(weight, "id").groupBy("key")
               .agg(F.max_by("id", F.struct("weight", -F.col("id"))).alias("a")))
     star = stored(lists.join(centre, "key").filter("id <> a").select("a", F.col("id").alias("b")).distinct())
-    compared = stored(_compared(stored(_likely(star, sets, percent)), docs, width, percent), PAIRS_PER_BATCH)
+    compared = stored(_compared(stored(_likely(star, sets, percent // 2)), docs, width, percent), PAIRS_PER_BATCH)
     links = compared.filter("linked").select("a", "b")
     found = components(links).withColumnRenamed("id", "placed")
 
