@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tourneycast.functions import edition_year, era_bin, stage_label
 from tourneycast.functions import stage_ordinal as stage_ordinal_of
 from tourneycast.operators import careers, quality, rollups
+from tourneycast.operators import roster as rosters
 from tourneycast.operators.scope import in_scope_editions, scope_rows
 from tourneycast.plans import forecast as FC
 from tourneycast.plans import panel as P
@@ -234,6 +235,11 @@ def roster_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     return careers.roster_row_ids(open_feeds(spark, folder).roster)
 
 
+def roster_team_link(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = open_feeds(spark, folder)
+    return rosters.roster_team_link(feeds.roster, feeds.teams)
+
+
 # Quality checks and descriptive reports ---------------------------------------
 
 def input_validation_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
