@@ -43,8 +43,9 @@ def ingest_csv(spark: SparkSession, path: str, table: str) -> Ingested:
         raise ValueError(f"{table}: header lacks {missing}")
     raw_schema = ", ".join(f"`{c}` STRING" for c in header)
     # The parser fills `_malformed` if a line has too few or too many fields.
+    # The parser takes a new buffer for every line: a small one (it refills) instead of 1M characters.
     parsed = F.from_csv("value", f"{raw_schema}, `_malformed` STRING",
-                        {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_malformed"})
+                        {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_malformed", "inputBufferSize": "4096"})
     is_header = F.forall(F.array(*[F.col(f"r.`{c}`").eqNullSafe(F.lit(c)) for c in header]), lambda same: same)
     lines = (spark.read.text(path)
              .filter(F.length("value") > 0)
