@@ -40,6 +40,17 @@ def test_tree_probabilities_add_up():
         assert (10.0 ** tree.log10(every).astype(float)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_rare_strings_stay_in_the_tree_of_a_large_corpus(spark):
+    rng = random.Random(4)
+    words = vocabulary(rng, 50)
+    filler = [" ".join(rng.choices(words, k=60_000)) for _ in range(30)]
+    rare = "qyxwvk " * 2
+    rows = [(i, t) for i, t in enumerate([*filler, *[rare] * 6, rare])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("held_out", F.col("doc_id") == len(rows) - 1)
+    last = suffix_tree.score_documents(docs).filter("doc_id = 36").first()
+    assert sum(len(t) for t in filler) > 8_000_000 and last.score > -8
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(2)
     tongues = {"aa": vocabulary(rng, 200, "ba ce di fo gu"), "bb": vocabulary(rng, 200, "stra kto bre"), "cc": vocabulary(rng, 200, "éa ño üs")}

@@ -4,15 +4,18 @@ A text is read as its words in lower case (A-Z only), one space between them
 and an end mark. The tree predicts each byte from the longest retained suffix
 of the bytes before it, at most `DEPTH` of them:
 
-* Byte strings of DEPTH + 1 are counted over all training documents, packed
-  into integers, and grouped by the last two context bytes. A group holds every
-  longer context with that ending, so it can grow its branch of the tree alone.
+* Documents are dealt into chunks. The distinct byte strings of DEPTH + 1 of
+  each chunk, packed into integers, are counted over its training documents and
+  grouped by the last two context bytes. A group holds every longer context with
+  that ending, so it can grow its branch of the tree alone.
 * A context is retained if its next-byte counts differ from what its longest
   retained suffix predicts, by a likelihood-ratio test.
 * Its distribution blends the counts with that suffix's (Witten-Bell). Next
-  bytes rarer than `LEAST` of all positions are left to the suffix, scaled so
-  that probabilities add up to one. So each depth has at most 1 / LEAST entries,
-  which bounds the model that tasks receive.
+  bytes seen fewer than `MIN_COUNT` times are left to the suffix, scaled so that
+  probabilities add up to one.
+* A branch scores the strings of its group and sends them back to their chunks,
+  where the texts look them up. No task holds more than one branch, so the tree
+  grows with the corpus.
 
 Beside it stands a smoothed unigram score. Words above `FREQUENT` of all tokens
 (at most 1 / FREQUENT) are looked up in place; all others are counted and scored
@@ -29,6 +32,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +42,14 @@ from tourneycast.llm.tables import documents
 from tourneycast.llm.words import SPACE, hash_words, join_planes, pieces, planes, text_bytes, word_edges
 
 DEPTH = 6
-LEAST = 1e-6
+MIN_COUNT = 2
 FREQUENT = 1e-6
 END = 10
+CHUNK_BYTES = 1 << 23
 SEGMENT = 1 << 17
 MERGE_AT = 1 << 22
 STATE = np.uint64(1 << 63)
+UNSEEN = np.uint64(1 << 56)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -195,19 +202,17 @@ class HashTable:
 
 @dataclass
 class SuffixTree:
-    """The retained contexts and their next-byte probabilities."""
+    """Retained contexts, all or those of some endings, and their next-byte probabilities."""
 
     keys: np.ndarray
     values: np.ndarray
     after_one: np.ndarray
 
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "table"}
+    def __post_init__(self) -> None:
+        self.table = HashTable(self.keys, self.values)
 
     def log10(self, packed: np.ndarray) -> np.ndarray:
         """log10 probability of the lowest byte of each packed context, after the bytes above it."""
-        if "table" not in self.__dict__:
-            self.table = HashTable(self.keys, self.values)
         score = np.zeros(len(packed), np.float32)
         left, open_keys = np.arange(len(packed)), packed
         for depth in range(DEPTH, 1, -1):
@@ -218,15 +223,16 @@ class SuffixTree:
         score[left] += np.log10(self.after_one).astype(np.float32).ravel()[(open_keys & np.uint64(0xFFFF)).astype(np.int64)]
         return score
 
-    def score_texts(self, column: pa.Array) -> np.ndarray:
-        """log10 probability of every text of a column."""
-        out = np.zeros(len(column))
-        for first, stream, starts in _streams(column):
-            for at, packed, text in _segments(stream, starts):
-                total = np.concatenate([[0.0], np.cumsum(np.where(text, self.log10(packed), 0), dtype=np.float64)])
-                inside = np.clip(starts - at, 0, len(packed))
-                out[first:first + len(starts) - 1] += total[inside[1:]] - total[inside[:-1]]
-        return out
+
+def score_texts(column: pa.Array, scores: HashTable) -> np.ndarray:
+    """log10 probability of every text of a column, from the scores of its packed contexts (marked STATE)."""
+    out = np.zeros(len(column))
+    for first, stream, starts in _streams(column):
+        for at, packed, text in _segments(stream, starts):
+            total = np.concatenate([[0.0], np.cumsum(np.where(text, scores.find(packed | STATE)[0], 0), dtype=np.float64)])
+            inside = np.clip(starts - at, 0, len(packed))
+            out[first:first + len(starts) - 1] += total[inside[1:]] - total[inside[:-1]]
+    return out
 
 
 def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
@@ -234,6 +240,14 @@ def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
                                        for i, x in enumerate(zip(*rows, strict=True))], names)
 
 
+def _packed(x: np.ndarray) -> bytes:
+    return zstandard.compress(planes(x), 1)
+
+
+def _unpacked(blob: pa.Scalar, kind: type) -> np.ndarray:
+    return join_planes([pa.scalar(zstandard.decompress(blob.as_buffer()), pa.binary())], kind)
+
+
 def _distinct(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values of all parts and their counts, merged as they come."""
     value, n, waiting, size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
@@ -251,46 +265,77 @@ def _distinct(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return merged() if waiting else (value, n)
 
 
-def _counted(parts: Iterable[np.ndarray], bucket, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Distinct values with their counts, packed by bucket."""
-    value, n = _distinct(parts)
+def _counted(value: np.ndarray, n: np.ndarray, bucket, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Values with their counts, packed by bucket."""
     order = np.argsort(bucket(value), kind="stable")
     ends = np.searchsorted(bucket(value)[order], np.arange(buckets + 1))
     rows = []
     for b in np.flatnonzero(np.diff(ends)):
         at = order[ends[b]:ends[b + 1]]
         steps = np.diff(value[at], prepend=np.uint64(0))
-        rows.append((int(b), planes(steps), planes(n[at].astype(np.uint32))))
+        rows.append((int(b), _packed(steps), _packed(n[at].astype(np.uint32))))
     if rows:
         yield _rows(rows, ["bucket", "value", "n"])
 
 
-def _sum_counts(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = np.concatenate([np.cumsum(join_planes([b], np.uint64), dtype=np.uint64) for b in group["value"]])
-    value, at = np.unique(values, return_inverse=True)
-    return value, np.bincount(at, weights=join_planes(group["n"], np.uint32)).astype(np.int64)
+def _values(blob: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_unpacked(blob, np.uint64), dtype=np.uint64)
 
 
-def train(docs: DataFrame) -> tuple[SuffixTree, int]:
-    """The tree over all texts of `docs`, and their number of words."""
-    pairs = pair_counts(docs)
-    least, after_one = max(2.0, LEAST * pairs.sum()), _first_levels(pairs)
+def _sum_counts(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of a bucket and their counts, merged as they come."""
+    values, counts, size = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for k, (value, n) in enumerate(zip(group["value"], group["n"], strict=True), 1):
+        values.append(_values(value))
+        counts.append(_unpacked(n, np.uint32).astype(np.int64))
+        size += len(values[-1])
+        if size >= max(MERGE_AT, len(values[0])) or k == len(group):
+            every, at = np.unique(np.concatenate(values), return_inverse=True)
+            values, counts, size = [every], [np.bincount(at, weights=np.concatenate(counts)).astype(np.int64)], 0
+    return values[0], counts[0]
+
+
+def tree_scores(docs: DataFrame, pairs: np.ndarray, chunks: int) -> DataFrame:
+    """doc_id and log10 probability of every row of `docs`, by the tree over those not held out."""
+    after_one = _first_levels(pairs)
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ending = lambda v: ((v >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40_503) % np.uint64(65_521)).astype(np.int64) % buckets
-        for batch in batches:
-            yield from _counted((packed[text] for _, stream, starts in _streams(batch["text"])
-                                 for _, packed, text in _segments(stream, starts)), ending, buckets)
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).alias("chunk"), "doc_id", "text",
+                        F.coalesce("held_out", F.lit(True)).alias("held_out"))
+
+    def ending(value: np.ndarray) -> np.ndarray:
+        return ((value >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40_503) % np.uint64(65_521)).astype(np.int64) % buckets
+
+    def strings(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct packed contexts of a chunk, and how often its training documents have them."""
+        value, n = _distinct(packed[text] | mark for held, mark in ((False, np.uint64(0)), (True, UNSEEN))
+                             for column in chunk.filter(pc.equal(chunk["held_out"], held))["text"].chunks
+                             for _, stream, starts in _streams(column)
+                             for _, packed, text in _segments(stream, starts))
+        every, at = np.unique(value & ~UNSEEN, return_inverse=True)
+        return every, np.bincount(at, weights=np.where(value & UNSEEN, 0, n)).astype(np.int64)
+
+    def contexts(chunk: pa.Table) -> pa.Table:
+        found = pa.Table.from_batches(_counted(*strings(chunk), ending, buckets), pa.schema(
+            [("bucket", pa.int32()), ("value", pa.binary()), ("n", pa.binary())]))
+        return found.append_column("chunk", pa.array(np.full(len(found), chunk["chunk"][0].as_py())))
 
     def grow(group: pa.Table) -> pa.Table:
-        keys, values = grow_branches(*_sum_counts(group), after_one, least)
-        return pa.table({"key": keys.view(np.int64), "value": values.astype(np.float32)})
+        value, n = _sum_counts(group)
+        branch = SuffixTree(*grow_branches(value[n > 0], n[n > 0], after_one, MIN_COUNT), after_one)
+        score = np.concatenate([branch.log10(value[k:k + MERGE_AT]) for k in range(0, len(value), MERGE_AT)])
+        return pa.table({"chunk": group["chunk"], "bucket": group["bucket"], "score": pa.array(
+            [_packed(score[np.searchsorted(value, _values(v))]) for v in group["value"]], pa.binary())})
+
+    def look_up(chunk: pa.Table, scored: pa.Table) -> pa.Table:
+        keys = strings(chunk)[0]
+        keys = keys[np.argsort(ending(keys), kind="stable")]
+        score = np.concatenate([_unpacked(x, np.float32) for x in scored.sort_by("bucket")["score"]])
+        scores = HashTable(keys | STATE, score)
+        return pa.table({"doc_id": chunk["doc_id"], "score": np.concatenate([score_texts(c, scores) for c in chunk["text"].chunks])})
 
-    entries = (docs.select("text").mapInArrow(count, "bucket int, value binary, n binary")
-               .groupBy("bucket").applyInArrow(grow, "key long, value float").toArrow())
-    tree = SuffixTree(entries["key"].to_numpy().view(np.uint64), entries["value"].to_numpy(), after_one)
-    return tree, int(pairs[:, [32, END]].sum() - pairs[END, END])  # two end marks in a row: a text without words
+    scored = (dealt.groupBy("chunk").applyInArrow(contexts, "bucket int, value binary, n binary, chunk long")
+              .groupBy("bucket").applyInArrow(grow, "chunk long, bucket int, score binary"))
+    return dealt.groupBy("chunk").cogroup(scored.groupBy("chunk")).applyInArrow(look_up, "doc_id long, score double")
 
 
 def frequent_words(docs: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -299,7 +344,7 @@ def frequent_words(docs: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _counted([hash_words(*text_bytes(batch["text"]))[0]], lambda v: (v % np.uint64(buckets)).astype(np.int64), buckets)
+            yield from _counted(*_distinct([hash_words(*text_bytes(batch["text"]))[0]]), lambda v: (v % np.uint64(buckets)).astype(np.int64), buckets)
 
     def pick(group: pa.Table) -> pa.Table:
         word, n = _sum_counts(group)
@@ -324,9 +369,9 @@ def _by_document(doc: np.ndarray, base: np.ndarray, known: np.ndarray) -> tuple[
 def score_documents(docs: DataFrame) -> DataFrame:
     """Scores of every document of `docs` (doc_id, text, held_out), learned from those not held out."""
     training = docs.filter("not held_out")
-    tree, in_words = train(training)
-    ends = training.count()
-    tokens = in_words + ends
+    pairs = pair_counts(training)
+    ends, size = docs.agg(F.count_if(~F.col("held_out")), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    tokens = int(pairs[:, [32, END]].sum() - pairs[END, END]) + ends  # two end marks in a row: a text without words
     words, counts, kinds = frequent_words(training, tokens)
     floor = np.log10(tokens + 0.1 * (kinds + (ends > 0) + 1))
     known = HashTable(words, np.arange(len(words)))
@@ -349,7 +394,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.bincount(text, minlength=size) + 1),
                  pa.array(np.bincount(text[there], minlength=size) + int(ends > 0)), pa.array(base),
-                 pa.array(tree.score_texts(batch["text"]))], names)
+                 pa.array(np.zeros(size))], names)
 
     def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -392,7 +437,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
             .mapInArrow(other_words, "bucket int, word binary, doc binary, learn binary")
             .groupBy("bucket").applyInArrow(rare_part, "bucket int, doc binary, base binary, known binary")
             .groupBy("bucket").applyInArrow(per_document, schema))
-    parts = docs.select("doc_id", "text").mapInArrow(common_part, schema).unionByName(rare)
+    none = F.lit(0).cast("long")
+    tree = tree_scores(docs, pairs, 1 + size // CHUNK_BYTES).select(
+        "doc_id", none.alias("n_tokens"), none.alias("n_known"), F.lit(0.0).alias("base_score"), "score")
+    parts = docs.select("doc_id", "text").mapInArrow(common_part, schema).unionByName(rare).unionByName(tree)
     return (parts.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in names[1:]))
             .withColumn("train_tokens", F.lit(tokens).cast("long")))
 
