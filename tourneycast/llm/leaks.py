@@ -12,7 +12,7 @@ Only windows that can reach that similarity are fingerprinted. A table of
 fixed size, one slot per shingle hash, holds the length of the item that has
 the shingle (or `SEVERAL`); a window must find its own length in enough slots.
 
-Words ignore case and ASCII signs. Items of fewer than five words have no
+Words ignore the case of all letters, and ASCII signs. Items of fewer than five words have no
 shingle and match nothing, as do null texts. Results have one row per document
 and item, with the best window. Rows without an id are left out.
 """
@@ -72,7 +72,7 @@ def benchmark_prints(benchmark: DataFrame) -> DataFrame:
             rows = [(i, len(words), simhash(words, np.zeros(1, int), len(words)).view(np.int64)[0], value.tobytes())
                     for i, words, value in _texts(batch["text"])]
             yield _fingerprinted(rows, batch, "item_id")
-    return (benchmark.filter("item_id is not null").select("item_id", "text")
+    return (benchmark.filter("item_id is not null").select("item_id", F.lower("text").alias("text"))
             .mapInArrow(describe, "id long, length int, print long, shingles binary"))
 
 
@@ -114,7 +114,7 @@ def candidate_windows(docs: DataFrame, slots: np.ndarray, lengths: np.ndarray) -
                     yield _fingerprinted(rows, batch, "doc_id")
                     rows = []
             yield _fingerprinted(rows, batch, "doc_id")
-    return (docs.filter("doc_id is not null").select("doc_id", "text")
+    return (docs.filter("doc_id is not null").select("doc_id", F.lower("text").alias("text"))
             .mapInArrow(scan, "id long, length int, print long, shingles binary"))
 
 
