@@ -1,14 +1,15 @@
-"""Benchmark items inside documents, by SimHash over item-sized windows.
+"""Benchmark items inside documents, by the shingles of item-sized windows.
 
-Every benchmark item gets a 64-bit SimHash of its words. Documents are read in
-windows of an item's length, each with its own SimHash. Fingerprints are cut
-into `RADIUS + 1` blocks: two that differ in at most `RADIUS` bits agree on a
-whole block, so a join on (length, block, value) finds all pairs within the
-radius. Those are verified on the five-word shingles of window and item, each
-weighted by how often it occurs: the sum of smaller weights over the sum of
-larger ones must reach `SIMILARITY`.
+Documents are read in windows of an item's length. Window and item are compared
+on their five-word shingles, each weighted by how often it occurs: the sum of
+smaller weights over the sum of larger ones must reach `SIMILARITY`.
 
-Only windows that can reach that similarity are fingerprinted. A table of
+Two lists that similar share at least that part of either one's shingles. So if
+both are sorted by hash, they have a value in common among the first few, one
+more than may be missing. A join on (length, value) of those finds every pair
+that can reach the similarity, and only such pairs are compared.
+
+Only windows that can reach that similarity are joined. A table of
 fixed size, one slot per shingle hash, holds the length of the item that has
 the shingle (or `SEVERAL`); a window must find its own length in enough slots.
 
@@ -28,52 +29,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourneycast.llm.tables import documents, stored
-from tourneycast.llm.words import LETTERS, hash_words, pieces, shingles, text_bytes
+from tourneycast.llm.words import LETTERS, MULTIPLIER, hash_words, mix, pieces, powers, shingles, text_bytes
 
 WIDTH = 5
 SIMILARITY = 0.8
-RADIUS = 9
 SLOT_BITS = 22
 SEVERAL = 65535
-_BLOCKS = [np.uint64(x) for x in np.linspace(0, 64, RADIUS + 2).astype(int)]
-_BITS = np.arange(64, dtype=np.uint64)
+SCHEMA = "id long, length int, print long, first array<long>, shingles binary"
 
 
-def simhash(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Fingerprints of the windows of `length` words that begin at `starts`."""
-    ones = ((words[:, None] >> _BITS) & np.uint64(1)).astype(np.int32)
-    total = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(ones, axis=0, dtype=np.int32)])
-    major = 2 * (total[starts + length] - total[starts]) > length
-    return (major.astype(np.uint64) << _BITS).sum(1, dtype=np.uint64)
+def described(lists: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """A hash of each row of shingles, whatever their order, and those that a similar list must share one of."""
+    lists = np.sort(lists, axis=1)
+    size = lists.shape[1]
+    first = size - int(np.ceil(SIMILARITY * size - 1e-9)) + 1
+    return mix((lists * powers(MULTIPLIER, size)).sum(1, dtype=np.uint64)).view(np.int64), [x.tobytes() for x in lists[:, :first]]
 
 
-def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Index, word hashes and shingle hashes of each text with at least one shingle."""
+def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Index and shingle hashes of each text with at least one shingle."""
     data, bounds = text_bytes(column)
     for a, b in pieces(bounds):
         words, text, _ = hash_words(LETTERS[data[bounds[a]:bounds[b]]], bounds[a:b + 1] - bounds[a])
         value, owner = shingles(words, text, WIDTH)
         at, ends = np.searchsorted(text, np.arange(b - a + 1)), np.searchsorted(owner, np.arange(b - a + 1))
         for i in np.flatnonzero(np.diff(at) >= WIDTH):
-            yield a + int(i), words[at[i]:at[i + 1]], value[ends[i]:ends[i + 1]]
+            yield a + int(i), value[ends[i]:ends[i + 1]]
 
 
-def _fingerprinted(rows: list, batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
-    at, length, prints, values = zip(*rows, strict=True) if rows else ((), (), (), ())
+def _listed(rows: list, batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
+    at, length, prints, first, values = zip(*rows, strict=True) if rows else ((), (), (), (), ())
     return pa.RecordBatch.from_arrays(
         [batch[key].take(pa.array(at, pa.int64())), pa.array(length, pa.int32()), pa.array(prints, pa.int64()),
-         pa.array(values, pa.binary())], ["id", "length", "print", "shingles"])
+         pa.array([np.unique(np.frombuffer(x, np.int64)) for x in first], pa.list_(pa.int64())),
+         pa.array(values, pa.binary())], ["id", "length", "print", "first", "shingles"])
 
 
 def benchmark_prints(benchmark: DataFrame) -> DataFrame:
-    """id, length in words, SimHash and shingles of each item."""
+    """id, length in words, hash, first shingles and all shingles of each item."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, len(words), simhash(words, np.zeros(1, int), len(words)).view(np.int64)[0], value.tobytes())
-                    for i, words, value in _texts(batch["text"])]
-            yield _fingerprinted(rows, batch, "item_id")
+            rows = [(i, len(value) + WIDTH - 1, *(x[0] for x in described(value[None])), value.tobytes())
+                    for i, value in _texts(batch["text"])]
+            yield _listed(rows, batch, "item_id")
     return (benchmark.filter("item_id is not null").select("item_id", F.lower("text").alias("text"))
-            .mapInArrow(describe, "id long, length int, print long, shingles binary"))
+            .mapInArrow(describe, SCHEMA))
 
 
 def length_slots(items: DataFrame) -> np.ndarray:
@@ -92,38 +92,35 @@ def length_slots(items: DataFrame) -> np.ndarray:
 
 
 def candidate_windows(docs: DataFrame, slots: np.ndarray, lengths: np.ndarray) -> DataFrame:
-    """id, length, SimHash and shingles of the windows that may match an item of their length."""
+    """id, length, hash, first shingles and all shingles of the windows that may match an item of their length."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for i, words, value in _texts(batch["text"]):
+            for i, value in _texts(batch["text"]):
                 held = slots[value >> np.uint64(64 - SLOT_BITS)]
                 hits = held[held > 0]
                 if len(hits) < SIMILARITY * (lengths[0] - WIDTH + 1):
                     continue
                 sizes = lengths if (hits == SEVERAL).any() else np.unique(hits)
-                for length in sizes[sizes <= len(words)].astype(int):
+                for length in sizes[sizes <= len(value) + WIDTH - 1].astype(int):
                     span = length - WIDTH + 1
                     total = np.concatenate([[0], np.cumsum((held == min(length, SEVERAL)) | (held == SEVERAL))])
                     starts = np.flatnonzero(total[span:] - total[:-span] >= SIMILARITY * span)
-                    if len(starts):
-                        low, high = starts[0], starts[-1] + length
-                        prints = simhash(words[low:high], starts - low, length).view(np.int64)
-                        rows += [(i, length, p, value[s:s + span].tobytes()) for s, p in zip(starts, prints, strict=True)]
+                    for part in np.array_split(starts, len(starts) // 4096 + 1) if len(starts) else ():
+                        prints, first = described(np.lib.stride_tricks.sliding_window_view(value, span)[part])
+                        rows += [(i, length, p, f, value[s:s + span].tobytes())
+                                 for s, p, f in zip(part, prints, first, strict=True)]
                 if len(rows) > 20_000:
-                    yield _fingerprinted(rows, batch, "doc_id")
+                    yield _listed(rows, batch, "doc_id")
                     rows = []
-            yield _fingerprinted(rows, batch, "doc_id")
+            yield _listed(rows, batch, "doc_id")
     return (docs.filter("doc_id is not null").select("doc_id", F.lower("text").alias("text"))
-            .mapInArrow(scan, "id long, length int, print long, shingles binary"))
+            .mapInArrow(scan, SCHEMA))
 
 
-def _blocks(prints: DataFrame) -> DataFrame:
-    """One row per fingerprint and block of its bits."""
-    cut = [F.struct(F.lit(i).alias("block"),
-                    F.shiftrightunsigned(F.shiftleft("print", int(64 - b)), int(64 - b + a)).alias("bits"))
-           for i, (a, b) in enumerate(zip(_BLOCKS[:-1], _BLOCKS[1:], strict=True))]
-    return prints.select("length", "print", F.explode(F.array(*cut)).alias("cut")).select("length", "print", "cut.*")
+def _keys(lists: DataFrame) -> DataFrame:
+    """One row per list of shingles and first shingle."""
+    return lists.select("length", "print", "first").distinct().select("length", "print", F.explode("first").alias("value"))
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -138,10 +135,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = np.sort([r["length"] for r in items.select("length").distinct().collect()])
     slots = length_slots(items)
     windows = stored(candidate_windows(docs, slots, lengths if len(lengths) else np.array([1 << 30])))
-    near = (_blocks(windows.select("length", "print").distinct())
-            .join(_blocks(items.select("length", "print").distinct()).withColumnRenamed("print", "item_print"),
-                  ["length", "block", "bits"])
-            .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+    near = (_keys(windows).join(_keys(items).withColumnRenamed("print", "item_print"), ["length", "value"])
             .select("length", "print", "item_print").distinct())
     pairs = (windows.join(near, ["length", "print"])
              .join(items.select(F.col("id").alias("item_id"), "length", F.col("print").alias("item_print"),
