@@ -1,6 +1,7 @@
 """Benchmark items inside documents, by the shingles of item-sized windows.
 
-Documents are read in windows of an item's length. Window and item are compared
+Documents are read in windows of an item's length; one that is a little shorter
+than an item is a window as a whole. Window and item are compared
 on their five-word shingles, each weighted by how often it occurs: the sum of
 smaller weights over the sum of larger ones must reach `SIMILARITY`.
 
@@ -102,10 +103,11 @@ def candidate_windows(docs: DataFrame, slots: np.ndarray, lengths: np.ndarray) -
                 if len(hits) < SIMILARITY * (lengths[0] - WIDTH + 1):
                     continue
                 sizes = lengths if (hits == SEVERAL).any() else np.unique(hits)
-                for length in sizes[sizes <= len(value) + WIDTH - 1].astype(int):
-                    span = length - WIDTH + 1
+                for length in sizes[SIMILARITY * (sizes - WIDTH + 1.0) <= len(value)].astype(int):
+                    full = length - WIDTH + 1
+                    span = min(full, len(value))
                     total = np.concatenate([[0], np.cumsum((held == min(length, SEVERAL)) | (held == SEVERAL))])
-                    starts = np.flatnonzero(total[span:] - total[:-span] >= SIMILARITY * span)
+                    starts = np.flatnonzero(total[span:] - total[:-span] >= SIMILARITY * full)
                     for part in np.array_split(starts, len(starts) // 4096 + 1) if len(starts) else ():
                         prints, first = described(np.lib.stride_tricks.sliding_window_view(value, span)[part])
                         rows += [(i, length, p, f, value[s:s + span].tobytes())
