@@ -23,20 +23,23 @@ def test_repeated_lines(spark, seed):
         lines = [(k, tuple(folded(x))) for k, x in enumerate(raw) if folded(x)]
         gone = set()
         for a in range(len(lines)):
-            b = a
-            while b < len(lines) and sum(len(w) for _, w in lines[a:b]) < 20:
-                b += 1
-            run = tuple(w for _, w in lines[a:b])
-            if sum(map(len, run)) < 20:
-                break
-            if run in seen:
-                gone |= {k for k, _ in lines[a:b]}
-            seen.add(run)
+            for b in range(a + 1, len(lines) + 1):
+                run = tuple(w for _, w in lines[a:b])
+                if sum(map(len, run)) >= 20:
+                    if run in seen:
+                        gone |= {k for k, _ in lines[a:b]}
+                    seen.add(run)
         assert (got[doc].text or "") == "\n".join(x for k, x in enumerate(raw) if k not in gone)
         assert got[doc].n_removed == len(gone) and got[doc].size == "x"
     assert sum(r.n_removed for r in got.values()) > 20
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    long = " ".join(f"w{i}" for i in range(25))
+    docs = spark.createDataFrame([(1, f"{long}\nshort one\nend\nalpha"), (2, f"{long}\nshort one\nend\nomega")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}[2] == "omega"
+
+
 @pytest.mark.parametrize("seed", [1, 3])
 def test_repeated_passages(spark, seed):
     docs, texts = corpus(spark, seed)

@@ -6,8 +6,9 @@ their first 1, 2, 4, ... lines: a suffix's next rank is the rank of the pair
 in sorted order. Suffixes that agree on their first lines form one interval of
 common prefix. A line starts a repeated run if its suffix shares enough lines
 to hold `min_words` words with an earlier one (smaller doc_id, then smaller
-position); the lines of that run are deleted, so the first copy stays. Runs
-that overlap or touch merge into maximal ones. Suffixes whose prefix is unique
+position); the lines of that run are deleted, so the first copy stays. Tested
+are the shortest runs that start at a line and the shortest that end at one:
+together they cover every longer run to both its ends. Suffixes whose prefix is unique
 leave the doubling, and it ends once every run is decided, after
 log2(min_words) + 1 steps at most.
 
@@ -32,10 +33,11 @@ MIN_WORDS = 20
 
 
 def line_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """doc_id, pos, line, id and need for each line with words.
+    """doc_id, pos, line, id, need and most for each line with words.
 
     `pos` counts such lines, `line` counts all, and `need` is how many lines
-    from here on hold `min_words` words, or 0 if the document ends before.
+    from here on hold `min_words` words, or 0 if the document ends before. Up to
+    `most` lines from here on, they would not hold them without this line.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,14 +58,16 @@ def line_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
                 ends = np.append(np.searchsorted(owner, owner, "right"), 0)[:len(first)]
                 enough = np.searchsorted(last + 1, first + min_words) + 1
                 at = np.arange(len(first))
+                need = np.where(enough <= ends, enough - at, 0)
+                most = np.where(need > 0, np.maximum(need, np.minimum(np.append(enough[1:], len(first) + 1) - 1, ends) - at), 0)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(ids[a:b][owner]), pa.array((at - np.searchsorted(owner, owner)).astype(np.int64)),
                     pa.array((number[first] - np.searchsorted(breaks, edges[owner])).astype(np.int64)),
                     pa.array(hash_runs(words, first, last).view(np.int64)),
-                    pa.array(np.where(enough <= ends, enough - at, 0).astype(np.int64)),
-                ], ["doc_id", "pos", "line", "id", "need"])
+                    pa.array(need.astype(np.int64)), pa.array(most.astype(np.int64)),
+                ], ["doc_id", "pos", "line", "id", "need", "most"])
     return (docs.filter("doc_id is not null").select("doc_id", "text")
-            .mapInArrow(split, "doc_id long, pos long, line long, id long, need long"))
+            .mapInArrow(split, "doc_id long, pos long, line long, id long, need long, most long"))
 
 
 def _shared(rows: DataFrame, *key: str) -> DataFrame:
@@ -74,7 +78,7 @@ def _shared(rows: DataFrame, *key: str) -> DataFrame:
     ranks = stored(rows.groupBy(*key).agg(F.count("*").alias("copies")).filter("copies > 1")
                    .repartitionByRange(*key).sortWithinPartitions(*key)
                    .select(*key, F.monotonically_increasing_id().alias("new_rank")))
-    return (rows.join(ranks, list(key)).select("doc_id", "pos", "line", "need", F.col("new_rank").alias("rank")))
+    return (rows.join(ranks, list(key)).select("doc_id", "pos", "line", "need", "most", F.col("new_rank").alias("rank")))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -86,7 +90,8 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         # Intervals of suffixes that agree on `need` lines, depth <= need < 2 * depth:
         # two prefixes of length `depth` cover them.
         tail = suffixes.select("doc_id", F.col("pos").alias("tail_pos"), F.col("rank").alias("tail"))
-        due = (suffixes.filter(F.col("need").between(depth, 2 * depth - 1))
+        low, high = F.greatest("need", F.lit(depth)), F.least("most", F.lit(2 * depth - 1))
+        due = (suffixes.filter((F.col("need") > 0) & (low <= high)).withColumn("need", F.explode(F.sequence(low, high)))
                .withColumn("tail_pos", F.col("pos") + F.col("need") - depth).join(tail, ["doc_id", "tail_pos"]))
         interval = ["need", "rank", "tail"]
         first = (due.groupBy(*interval).agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("copies"))
@@ -94,7 +99,7 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         later = (due.join(first, interval).filter(F.struct("doc_id", "pos") > F.col("first"))
                  .select("doc_id", "pos", "need"))
         runs = later if runs is None else runs.unionByName(later)
-        if suffixes.filter(F.col("need") >= 2 * depth).isEmpty():
+        if suffixes.filter(F.col("most") >= 2 * depth).isEmpty():
             break
         ahead = Window.partitionBy("doc_id").orderBy("pos").rangeBetween(depth, depth)
         pairs = suffixes.withColumn("next", F.first("rank").over(ahead)).filter("next is not null")
