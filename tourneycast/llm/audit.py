@@ -17,16 +17,17 @@ are not copies of each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import permutations
+from collections.abc import Callable, Iterator
+from itertools import count, permutations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourneycast.llm.tables import documents, stored
-from tourneycast.llm.terms import block_terms, row_sums, sparse_rows, term_blocks, with_codes
+from tourneycast.llm.terms import row_sums, sparse_rows, term_blocks, with_codes
 
 FILTERS = "ABCDE"
 MIN_WORDS = 200
@@ -40,14 +41,15 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8").split()
 
 
-def term_matrix(docs: DataFrame) -> DataFrame:
-    """Shards of the document-term matrix over global word ids, one row per block of documents.
+def word_ids() -> Callable[[list[str]], np.ndarray]:
+    """A function that numbers words; the tasks of a stage use ranges of their own."""
+    following = count(TaskContext.get().partitionId() << 40)
+    return lambda terms: np.fromiter(following, np.int64, len(terms))
 
-    Ids are numbered within the partitions of the word table, so no task sees all words.
-    """
-    blocks = term_blocks(docs, words)
-    dictionary = stored(block_terms(blocks).select("term").distinct().withColumn("code", F.monotonically_increasing_id()))
-    return with_codes(blocks, dictionary)
+
+def term_matrix(docs: DataFrame) -> DataFrame:
+    """Shards of the document-term matrix over global word ids, one row per block of documents."""
+    return with_codes(term_blocks(docs, words), word_ids)
 
 
 def word_figures(docs: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ the size of the texts.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tourneycast.llm.tables import stored
 from tourneycast.llm.words import join_planes, pieces, planes, text_bytes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 32 << 20
 
 
 def _packed(x: np.ndarray) -> bytes:
@@ -46,16 +46,23 @@ def term_blocks(docs: DataFrame, split: Callable[[str], Iterable[str | bytes]])
         for batch in batches:
             for a, b in pieces(text_bytes(batch["text"])[1], BLOCK_BYTES):
                 part = batch.slice(a, b - a)
-                found = [Counter(split(text.as_py() or "")) for text in part["text"]]
-                coded = pa.array(list(chain.from_iterable(found)), pa.binary()).dictionary_encode()
-                slots, counts = coded.indices.to_numpy(), np.fromiter(chain.from_iterable(c.values() for c in found), np.uint32)
-                common = np.argsort(-np.bincount(slots, minlength=len(coded.dictionary)), kind="stable")
-                rank = np.empty(len(common), np.int64)
+                places: defaultdict[str | bytes, int] = defaultdict(count().__next__)
+                entries, slots, counts = [], [], []
+                for text in part["text"]:
+                    found = Counter(split(text.as_py() or ""))
+                    entries.append(len(found))
+                    slots.append(np.fromiter(map(places.__getitem__, found), np.uint32, len(found)))
+                    counts.append(np.fromiter(found.values(), np.uint32, len(found)))
+                slot = np.concatenate(slots)
+                # Frequent terms get small numbers, which pack well.
+                common = np.argsort(-np.bincount(slot, minlength=len(places)), kind="stable")
+                rank = np.empty(len(common), np.uint32)
                 rank[common] = np.arange(len(common))
+                terms = pa.array(list(places), pa.binary()).take(pa.array(common)).cast(pa.string())
                 whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.RecordBatch.from_arrays(
-                    [*(whole(part[c]) for c in kept), whole(coded.dictionary.take(pa.array(common)).cast(pa.string())),
-                     *(pa.array([_packed(x)]) for x in (np.array([len(c) for c in found]), rank[slots], counts))],
+                    [*(whole(part[c]) for c in kept), whole(terms),
+                     *(pa.array([_packed(x)]) for x in (np.array(entries), rank[slot], np.concatenate(counts)))],
                     [*kept, "terms", "entries", "slots", "counts"])
 
     schema = T.StructType([*(T.StructField(c, T.ArrayType(docs.schema[c].dataType)) for c in kept),
@@ -64,15 +71,28 @@ def term_blocks(docs: DataFrame, split: Callable[[str], Iterable[str | bytes]])
     return stored(docs.mapInArrow(build, schema).withColumn("block", F.monotonically_increasing_id()))
 
 
-def block_terms(blocks: DataFrame) -> DataFrame:
-    """(block, at, term): every distinct term of every block, with its place in the block's list."""
-    return blocks.select("block", F.posexplode("terms").alias("at", "term"))
+def with_codes(blocks: DataFrame, coder: Callable[[], Callable[[list[str]], np.ndarray]]) -> DataFrame:
+    """`blocks` with `codes`: a number for each of their terms, in the order of `terms`.
 
-
-def with_codes(blocks: DataFrame, codes: DataFrame) -> DataFrame:
-    """`blocks` with `codes`, the number that `codes` (term, code) gives each of their terms, in the order of `terms`."""
-    found = (block_terms(blocks).join(codes, "term").groupBy("block")
-             .agg(F.sort_array(F.collect_list(F.struct("at", "code"))).alias("found")))
+    All occurrences of a term meet in one task, one per block at most. There the function
+    that `coder` makes for the task gets every distinct term once and returns its number.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code, last, known = coder(), None, np.zeros(0, np.int64)
+        for batch in batches:
+            terms = batch["term"].dictionary_encode()
+            names = terms.dictionary.to_pylist()
+            if not names:
+                continue
+            # Terms come in order, so only the first one can be known from the batch before.
+            again = names[0] == last
+            codes = np.concatenate([known[-1:] if again else known[:0], code(names[again:])])
+            last, known = names[-1], codes
+            yield pa.RecordBatch.from_arrays([batch["block"], batch["at"], pa.array(codes[terms.indices.to_numpy()])], ["block", "at", "code"])
+
+    found = (blocks.select("block", F.posexplode("terms").alias("at", "term")).repartition("term").sortWithinPartitions("term")
+             .mapInArrow(number, "block long, at int, code long")
+             .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "code"))).alias("found")))
     return blocks.drop("terms").join(found.select("block", F.col("found.code").alias("codes")), "block", "left")
 
 

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourneycast.llm.tables import documents, stored
-from tourneycast.llm.terms import block_terms, row_sums, sparse_rows, term_blocks, with_codes
+from tourneycast.llm.tables import documents
+from tourneycast.llm.terms import row_sums, sparse_rows, term_blocks, with_codes
 
 # The split pattern of byte-level BPE tokenizers.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -75,14 +76,10 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
-def piece_counts(terms: DataFrame, definition: str) -> DataFrame:
-    """(term, code): how many pieces each pre-token has."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition)
-        for batch in batches:
-            pieces = [len(x) for x in tokenizer.encode_batch(batch["term"].to_pylist(), add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch["term"], pa.array(pieces, pa.int64())], ["term", "code"])
-    return terms.mapInArrow(count, "term string, code long")
+def piece_counter(definition: str) -> Callable[[list[str]], np.ndarray]:
+    """A function that tells how many pieces each pre-token has."""
+    tokenizer = load_tokenizer(definition)
+    return lambda terms: np.array([len(x) for x in tokenizer.encode_batch(terms, add_special_tokens=False)], np.int64)
 
 
 def count_tokens(docs: DataFrame, definition: str, limit: int = CONTEXT) -> DataFrame:
@@ -92,7 +89,6 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = CONTEXT) -> Data
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     blocks = term_blocks(docs.select("doc_id", "text", size), PreTokenizer(definition))
-    pieces = stored(piece_counts(block_terms(blocks).select("term").distinct(), definition))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +99,7 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = CONTEXT) -> Data
                     [block["doc_id"].values, block["n_bytes"].values, pa.array(row_sums(pointers, codes * counts).astype(np.int64))],
                     ["doc_id", "n_bytes", "n_tokens"])
 
-    return (with_codes(blocks, pieces).mapInArrow(add_up, "doc_id long, n_bytes long, n_tokens long")
+    return (with_codes(blocks, partial(piece_counter, definition)).mapInArrow(add_up, "doc_id long, n_bytes long, n_tokens long")
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
