@@ -54,20 +54,25 @@ def term_blocks(docs: DataFrame, split: Callable[[str], Iterable[str | bytes]])
                     slots.append(np.fromiter(map(places.__getitem__, found), np.uint32, len(found)))
                     counts.append(np.fromiter(found.values(), np.uint32, len(found)))
                 slot = np.concatenate(slots)
-                # Frequent terms get small numbers, which pack well.
+                # Frequent terms get small numbers and every document lists its terms in order, so the steps between them pack well.
                 common = np.argsort(-np.bincount(slot, minlength=len(places)), kind="stable")
-                rank = np.empty(len(common), np.uint32)
+                rank = np.empty(len(common), np.int64)
                 rank[common] = np.arange(len(common))
+                order = np.argsort((np.repeat(np.arange(b - a), entries) << 32) + rank[slot])
+                slot = rank[slot][order]
+                steps = np.diff(slot, prepend=0)
+                first = (np.cumsum(entries) - entries)[np.array(entries) > 0]
+                steps[first] = slot[first]
                 terms = pa.array(list(places), pa.binary()).take(pa.array(common)).cast(pa.string())
                 whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
                 yield pa.RecordBatch.from_arrays(
                     [*(whole(part[c]) for c in kept), whole(terms),
-                     *(pa.array([_packed(x)]) for x in (np.array(entries), rank[slot], np.concatenate(counts)))],
-                    [*kept, "terms", "entries", "slots", "counts"])
+                     *(pa.array([_packed(x)]) for x in (np.array(entries), steps, np.concatenate(counts)[order]))],
+                    [*kept, "terms", "entries", "steps", "counts"])
 
     schema = T.StructType([*(T.StructField(c, T.ArrayType(docs.schema[c].dataType)) for c in kept),
                            T.StructField("terms", T.ArrayType(T.StringType())),
-                           *(T.StructField(c, T.BinaryType()) for c in ("entries", "slots", "counts"))])
+                           *(T.StructField(c, T.BinaryType()) for c in ("entries", "steps", "counts"))])
     return stored(docs.mapInArrow(build, schema).withColumn("block", F.monotonically_increasing_id()))
 
 
@@ -100,8 +105,11 @@ def sparse_rows(block: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, np
     """Row pointers, codes and counts of a block's documents: a matrix of compressed sparse rows."""
     codes = block["codes"].values
     codes = codes.to_numpy() if codes is not None else np.zeros(0, np.int64)
-    pointers = np.concatenate([[0], np.cumsum(_unpacked(block["entries"]), dtype=np.int64)])
-    return pointers, codes[_unpacked(block["slots"])], _unpacked(block["counts"]).astype(np.int64)
+    entries = _unpacked(block["entries"])
+    pointers = np.concatenate([[0], np.cumsum(entries, dtype=np.int64)])
+    slots = np.concatenate([[0], np.cumsum(_unpacked(block["steps"]), dtype=np.int64)])
+    slots = slots[1:] - np.repeat(slots[pointers[:-1]], entries)
+    return pointers, codes[slots], _unpacked(block["counts"]).astype(np.int64)
 
 
 def row_sums(pointers: np.ndarray, values: np.ndarray) -> np.ndarray:
