@@ -34,14 +34,14 @@ RUN = re.compile(rb"(?:[a-z]|\xc3[\x80-\xbf])+")
 MIN_LETTERS = 7
 MIN_COUNT = 2
 RATIO = 10
-HELD_WORDS = 400_000
+HELD_WORDS = 250_000
 
 VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 SHARDS = 64  # longer words share the last one
 SLOTS = 1 << 13  # of 64 bits, in a chunk
 WORDS_PER_CHUNK = SLOTS * 2
 PASS_CHUNKS = 1024  # 64 MB
-PROBES = 1 << 21
+PROBES = 1 << 18
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
