@@ -106,7 +106,7 @@ def test_point_in_time_ignores_current_and_later_kicks(spark, tmp_path):
 
 
 def test_point_in_time_edition_under_two_names(spark, tmp_path):
-    """An edition played under two spellings of a name keeps its kicks out of both rows."""
+    """Both rows of an edition played under two spellings of a name know earlier editions only."""
     T1, T2 = "WCX-1990", "WCX-1994"
     base = dict(opponent_id="B", goals_against=0, goal_differential=1, extra_time=0,
                 penalty_shootout=0, knockout_stage=0, team_id="A", goals_for=1)
@@ -134,7 +134,7 @@ def test_point_in_time_edition_under_two_names(spark, tmp_path):
         out.append([(r.year, r.team_name, r.pk_rate, r.pk_attempts, r.hist_appearances)
                     for r in rows])
     assert out[0] == out[1] == [(1990, "Team A", 0.5, 0, 0), (1994, "Team A", 1.0, 1, 1),
-                                (1994, "Team Ay", 1.0, 1, 2)]
+                                (1994, "Team Ay", 1.0, 1, 1)]
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])

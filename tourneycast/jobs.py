@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tourneycast.functions import edition_year, era_bin, stage_label
 from tourneycast.functions import stage_ordinal as stage_ordinal_of
-from tourneycast.operators import careers, quality, rollups
+from tourneycast.operators import careers, quality, ratings, rollups, squads
 from tourneycast.operators import roster as rosters
 from tourneycast.operators.scope import in_scope_editions, scope_rows
 from tourneycast.plans import forecast as FC
@@ -37,13 +37,9 @@ def _panel_values(spark: SparkSession, folder: str) -> DataFrame:
 
 # Scope and scalar views -------------------------------------------------------
 
-SCOPE_COLUMNS = ["appearance_id", "tournament_id", "match_id", "team_id", "team_name",
-                 "goals_for", "goals_against", "year"]
-
-
 def edition_scope(spark: SparkSession, folder: str) -> DataFrame:
     """In-scope appearance rows, each appearance once, with the edition year."""
-    return _scoped_apps(open_feeds(spark, folder)).select(*SCOPE_COLUMNS)
+    return _scoped_apps(open_feeds(spark, folder))
 
 
 def edition_year_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,11 +149,7 @@ def history_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
     """Features built from earlier editions only, shootouts included."""
-    full = P.point_in_time(open_feeds(spark, folder))
-    return full.select(*P.KEY, "year", F.col("pk_rate").cast("double"),
-                       F.col("pk_attempts").cast("double"),
-                       F.col("hist_total_goals").cast("double"),
-                       F.col("total_goals").cast("bigint"))
+    return P.history_features_view(P.point_in_time(open_feeds(spark, folder)))
 
 
 def feature_vector(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,6 +227,22 @@ def roster_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     return careers.roster_row_ids(open_feeds(spark, folder).roster)
 
 
+def feature_shift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feature's values in training rows beside those in forecast rows."""
+    return quality.feature_shift_report(history_features(spark, folder), forecast_feature_rows(spark, folder), P.FEATURE_COLUMNS)
+
+
+def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Attack and defence of every team, adjusted for the opponents it met."""
+    return ratings.team_strength_ratings(_scoped_apps(open_feeds(spark, folder)))
+
+
+def squad_scoring_features(spark: SparkSession, folder: str) -> DataFrame:
+    """How many scorers each team had per edition and what they had scored before."""
+    feeds = open_feeds(spark, folder)
+    return squads.squad_scoring_features(scope_rows(feeds.goals, feeds.tournaments, "goal_id"))
+
+
 def roster_team_link(spark: SparkSession, folder: str) -> DataFrame:
     feeds = open_feeds(spark, folder)
     return rosters.roster_team_link(feeds.roster, feeds.teams)

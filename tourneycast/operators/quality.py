@@ -170,6 +170,20 @@ def era_scoring_summary(apps: DataFrame) -> DataFrame:
                     safe_divide("_et_matches", "matches").alias("extra_time_share")))
 
 
+def _profile(rows: DataFrame, features: list[str], prefix: str) -> DataFrame:
+    """position, feature, mean, sample deviation and share of zeros of each feature, from one aggregate."""
+    facts = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"), F.avg(c).alias(f"{prefix}_mean"),
+                      F.stddev_samp(c).alias(f"{prefix}_std"), F.avg((F.col(c) == 0).cast("int")).alias(f"{prefix}_zero_share"))
+             for i, c in enumerate(features, 1)]
+    return rows.agg(F.array(*facts).alias("facts")).select(F.inline("facts"))
+
+
+def feature_shift_report(train: DataFrame, forecast: DataFrame, features: list[str]) -> DataFrame:
+    """How far each feature's forecast mean lies from its training mean, in training deviations."""
+    return (_profile(train, features, "train").join(_profile(forecast, features, "forecast"), ["position", "feature"])
+            .withColumn("shift", F.when(F.col("train_std") > 0, (F.col("forecast_mean") - F.col("train_mean")) / F.col("train_std"))))
+
+
 # Reference SQL (DuckDB dialect) ----------------------------------------------
 
 _YEAR = "CAST(NULLIF(regexp_extract(tournament_id, '([0-9]{4})', 1), '') AS INTEGER)"

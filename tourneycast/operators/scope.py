@@ -75,7 +75,5 @@ kicks_s AS (SELECT DISTINCT ON (kick_id) *, {_YEAR_SQL.format(c='tournament_id')
 
 EDITION_SCOPE_SQL = f"""
 WITH {SCOPED_FEEDS_SQL}
-SELECT appearance_id, tournament_id, match_id, team_id, team_name, goals_for,
-       goals_against, year
-FROM apps
+SELECT * REPLACE (recorded_at AT TIME ZONE 'UTC' AS recorded_at) FROM apps
 """

@@ -94,7 +94,7 @@ def goal_forecast_by_code(full: DataFrame, roster: DataFrame, teams: DataFrame,
     coded = careers.with_team_code(full, teams)
     entries = roster.withColumn("team_code", F.substring_index("entry_id", "_", -1))
     rows = careers.forecast_rows(entries, careers.career_snapshot(coded, "team_code"),
-                                 careers.latest_values(coded, "team_code"), "team_code")
+                                 careers.latest_values(coded, "team_code", ("year", "tournament_id", "team_id", "team_name")), "team_code")
     scored = ens.score(E.assemble(rows)).select("row_pos", count_round(ens.blend()).alias("total_goals"))
     return (roster.select("row_pos", F.col("entry_id").alias("ID")).join(scored, "row_pos")
             .select("row_pos", "ID", "total_goals").orderBy("row_pos"))

@@ -143,45 +143,30 @@ def history_features(feeds: Feeds, chunks: int | None = None) -> DataFrame:
 
 
 def point_in_time(feeds: Feeds, chunks: int | None = None) -> DataFrame:
-    """Features whose shootout inputs come from earlier editions only.
-
-    Kicks are pooled per (tournament_id, team_id) and summed over the
-    editions of the team's strictly earlier panel rows. A team can have
-    several panel rows in one edition (its name spelled differently), so
-    an edition's kicks are carried by its first row only and taken off
-    again on the edition's later rows: nothing of the described edition,
-    kicks included, reaches its features.
+    """Features that use only editions before the one described, shootouts included.
+
+    A team can have several panel rows in one edition (its name spelled
+    differently). The scan over earlier rows is exact for the first of them,
+    so all rows of the edition take its values. The team's kicks of an
+    edition are carried by that first row too and thus pooled once.
     """
     apps, goals, kicks = scoped_feeds(feeds)
-    panel = feature_panel(apps, goals, kicks)
     per_edition = (kicks.groupBy("tournament_id", "team_id")
-                   .agg(F.count("converted").alias("edition_attempts"),
-                        F.coalesce(F.sum("converted").cast("bigint"), F.lit(0).cast("bigint"))
-                        .alias("edition_scored")))
-    # Columns starting with "_" are dropped by the prefix scan, so the
-    # edition's own totals and the later-name flag carry plain names.
-    edition = Window.partitionBy("tournament_id", "team_id")
-    panel = (panel.join(per_edition, ["tournament_id", "team_id"], "left")
-             .na.fill(0, subset=["edition_attempts", "edition_scored"])
-             .withColumn("later_name",
-                         F.col("team_name") != F.min("team_name").over(edition)))
-    zero = F.lit(0).cast("bigint")
-    panel = panel.select(
-        "*", *[F.when(F.col("later_name"), zero).otherwise(F.col(c)).alias(f"_{c}_carried")
-               for c in ("edition_attempts", "edition_scored")])
-    specs = history_specs() + [Prior("prior_attempts", "sum", "_edition_attempts_carried"),
-                               Prior("prior_scored", "sum", "_edition_scored_carried")]
+                   .agg(F.count("converted").alias("attempts"), F.sum("converted").cast("bigint").alias("scored")))
+    edition = Window.partitionBy("tournament_id", "team_id").orderBy("team_name")
+    panel = feature_panel(apps, goals, kicks).join(per_edition, ["tournament_id", "team_id"], "left")
+    is_first = F.row_number().over(edition) == 1
+    # The scan drops columns that start with an underscore.
+    panel = panel.select(*[c for c in panel.columns if c not in ("attempts", "scored")],
+                         *[F.when(is_first, F.col(c)).alias(f"_{c}") for c in ("attempts", "scored")])
+    specs = history_specs() + [Prior("prior_attempts", "sum", "_attempts"), Prior("prior_scored", "sum", "_scored")]
+    names = [s.name for s in specs]
     hist = with_history(panel, specs, chunks)
-
-    def pooled(prior: str, own: str):
-        return (F.coalesce(F.col(prior), zero)
-                - F.when(F.col("later_name"), F.col(own)).otherwise(zero))
-    hist = (hist.withColumn("pk_attempts", pooled("prior_attempts", "edition_attempts"))
-            .withColumn("pooled_scored", pooled("prior_scored", "edition_scored"))
-            .withColumn("pk_rate", F.coalesce(safe_divide("pooled_scored", "pk_attempts"),
-                                              F.lit(0.5))))
-    return finish_features(hist.drop("edition_attempts", "edition_scored", "later_name",
-                                     "pooled_scored", "prior_attempts", "prior_scored"))
+    hist = (hist.select(*[c for c in hist.columns if c not in names], F.first(F.struct(*names)).over(edition).alias("prior"))
+            .select("*", "prior.*")
+            .withColumn("pk_attempts", F.coalesce("prior_attempts", F.lit(0)))
+            .withColumn("pk_rate", F.coalesce(safe_divide("prior_scored", "pk_attempts"), F.lit(0.5))))
+    return finish_features(hist.drop("prior", "prior_attempts", "prior_scored"))
 
 
 # Reference SQL (DuckDB dialect) ----------------------------------------------
@@ -207,7 +192,7 @@ _ERA_SQL = ("CASE WHEN year BETWEEN 1 AND 1970 THEN 0 WHEN year BETWEEN 1971 AND
             "WHEN year BETWEEN 1991 AND 2006 THEN 2 WHEN year BETWEEN 2007 AND 2030 THEN 3 "
             "ELSE error('year outside era bins') END")
 
-PANEL_SQL = f"""
+_PANEL_ROWS_SQL = """
 panel AS (
   SELECT t.*, o.opponent_avg_goals_scored, s.schedule_difficulty,
     coalesce(gp.open_play_goals, 0) AS open_play_goals, coalesce(gp.pen_goals, 0) AS pen_goals,
@@ -220,11 +205,15 @@ panel AS (
   LEFT JOIN (SELECT * EXCLUDE (year) FROM gp) gp USING (tournament_id, team_id)
   LEFT JOIN st USING (tournament_id, team_id)
   LEFT JOIN pk USING (team_id, year)),
-hist AS (
+"""
+
+_HIST_SQL = f"""hist AS (
   SELECT *,
     {_hist_select_sql()}
   FROM panel),
-feat0 AS (
+"""
+
+_FEATURES_SQL = f"""feat0 AS (
   SELECT * REPLACE (coalesce(hist_consistency, 0.0) AS hist_consistency),
     hist_wins / greatest(hist_appearances, 1) AS hist_win_rate,
     hist_total_goals / greatest(hist_appearances, 1) AS hist_goal_rate,
@@ -243,9 +232,32 @@ feat AS (
 """
 
 
-def with_panel_sql(select: str) -> str:
+PANEL_SQL = _PANEL_ROWS_SQL + _HIST_SQL + _FEATURES_SQL
+
+# Each team and edition meets all rows of the team's earlier editions.
+_EARLIER = [f"avg(p.{c}) AS hist_{c}" for c in [*HISTORY_COLUMNS, "stage_num"]]
+_EARLIER += [f"arg_max({{'v': p.{c}}}, (p.year, p.tournament_id, p.team_name)).v AS last_{c}" for c in [*HISTORY_COLUMNS, "stage_num"]]
+POINT_IN_TIME_PANEL_SQL = f"""{_PANEL_ROWS_SQL}
+editions AS (SELECT DISTINCT tournament_id, team_id, year FROM panel),
+before AS (
+  SELECT e.tournament_id, e.team_id, count(p.team_id) AS hist_appearances, {", ".join(_EARLIER)},
+    max(p.stage_num) AS hist_stage_best, stddev_samp(p.total_goals) AS hist_consistency
+  FROM editions e LEFT JOIN panel p ON p.team_id = e.team_id AND (p.year, p.tournament_id) < (e.year, e.tournament_id)
+  GROUP BY ALL),
+kicked AS (
+  SELECT e.tournament_id, e.team_id, count(k.converted) AS pk_attempts, avg(k.converted) AS pk_rate
+  FROM editions e JOIN editions f ON f.team_id = e.team_id AND (f.year, f.tournament_id) < (e.year, e.tournament_id)
+  JOIN kicks_s k ON k.team_id = f.team_id AND k.tournament_id = f.tournament_id GROUP BY ALL),
+hist AS (
+  SELECT p.* EXCLUDE (pk_attempts, pk_rate), coalesce(k.pk_attempts, 0) AS pk_attempts, coalesce(k.pk_rate, 0.5) AS pk_rate,
+    b.* EXCLUDE (tournament_id, team_id, hist_stage_num), b.hist_stage_num AS hist_stage_avg
+  FROM panel p JOIN before b USING (tournament_id, team_id) LEFT JOIN kicked k USING (tournament_id, team_id)),
+{_FEATURES_SQL}"""
+
+
+def with_panel_sql(select: str, panel: str = PANEL_SQL) -> str:
     from tourneycast.operators.rollups import with_rollups_sql
-    return with_rollups_sql(f",\n{PANEL_SQL}\n{select}").replace("\n,\n", ",\n", 1)
+    return with_rollups_sql(f",\n{panel}\n{select}").replace("\n,\n", ",\n", 1)
 
 
 _KEYS_SQL = "tournament_id, team_id, team_name, year"

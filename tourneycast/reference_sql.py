@@ -7,7 +7,7 @@ under their own names, and states what the Spark job of the same name in
 
 from __future__ import annotations
 
-from tourneycast.operators import careers, quality, rollups
+from tourneycast.operators import careers, quality, rollups, squads
 from tourneycast.operators.scope import ED_SQL, EDITION_SCOPE_SQL, SCOPED_FEEDS_SQL
 from tourneycast.plans import panel
 
@@ -32,6 +32,7 @@ def all_sql() -> dict[str, str]:
         "prior_best_stage": p(panel.PRIOR_BEST_STAGE_SQL),
         "prior_consistency": p(panel.PRIOR_CONSISTENCY_SQL),
         "history_features": p(panel.HISTORY_FEATURES_SQL),
+        "point_in_time_features": p(panel.HISTORY_FEATURES_SQL, panel.POINT_IN_TIME_PANEL_SQL),
         "feature_vector": p(panel.FEATURE_VECTOR_SQL),
         "career_snapshot": p(careers.CAREER_SNAPSHOT_SQL),
         "career_snapshot_by_code": p(careers.CAREER_SNAPSHOT_BY_CODE_SQL),
@@ -63,6 +64,7 @@ def all_sql() -> dict[str, str]:
     out["input_validation_report"] = quality.INPUT_VALIDATION_REPORT_SQL
     out["mirror_consistency"] = quality.MIRROR_CONSISTENCY_SQL
     out["goal_reconciliation"] = quality.GOAL_RECONCILIATION_SQL
+    out["squad_scoring_features"] = squads.SQUAD_SCORING_FEATURES_SQL
     out["team_name_history"] = quality.TEAM_NAME_HISTORY_SQL
     out["team_code_conflicts"] = quality.TEAM_CODE_CONFLICTS_SQL
     out["era_scoring_summary"] = r(quality.ERA_SCORING_SUMMARY_SQL)
