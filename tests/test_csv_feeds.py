@@ -13,10 +13,11 @@ def _kick(kid, converted, name="Team A"):
 
 
 def test_round_trip_through_csv(spark, tmp_path):
-    rows = [_kick(1, 1), _kick(2, 0, name='Côte "d" Ivoire, Rep.'), _kick(3, None)]
+    rows = [_kick(1, 1), _kick(2, 0, name='Côte "d" Ivoire, Rep.'), _kick(3, None), _kick(4, 1, name=" Two\nlines, one name ")]
     table = make(spark, "penalty_kicks", rows)
     path = str(tmp_path / "kicks_csv")
-    table.write.option("header", True).option("nullValue", "NaN").option("escape", '"').csv(path)
+    (table.write.option("header", True).option("nullValue", "NaN").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     got = ingest_csv(spark, path, "penalty_kicks")
     assert got.loaded.columns == list(SCHEMAS["penalty_kicks"])
     assert sorted(map(tuple, got.loaded.collect()), key=str) == sorted(
@@ -62,4 +63,14 @@ def test_quoted_header_and_truncated_line(spark, tmp_path):
     path.write_text(",".join(f'"{c}"' for c in columns) + "\n" + ",".join(good) + "\n6,WCX-1990\n")
     got = ingest_csv(spark, str(path), "penalty_kicks")
     assert [r.kick_id for r in got.loaded.collect()] == [5]
-    assert [(r.raw_line, "wrong number of fields" in r.reason) for r in got.quarantined.collect()] == [("6,WCX-1990", True)]
+    assert [(r.raw_text, "wrong number of fields" in r.reason) for r in got.quarantined.collect()] == [("6,WCX-1990", True)]
+
+
+def test_refused_record_keeps_the_text_of_all_its_lines(spark, tmp_path):
+    columns = ["converted", "team_name", *(c for c in SCHEMAS["penalty_kicks"] if c not in ("converted", "team_name"))]
+    path = tmp_path / "kicks.csv"
+    rest = "," * (len(columns) - 2)
+    path.write_text(",".join(columns) + f'\nmaybe,"Team\nA"{rest}\n1,"Team\nB"{rest}\n')
+    got = ingest_csv(spark, str(path), "penalty_kicks")
+    assert [r.team_name for r in got.loaded.collect()] == ["Team\nB"]
+    assert [(r.reason, r.raw_text) for r in got.quarantined.collect()] == [("converted is not int: maybe", f'maybe,"Team\nA"{rest}')]

@@ -1,10 +1,10 @@
-"""Headed CSV feeds -> typed tables, with a quarantine for unparseable lines.
+"""Headed CSV feeds -> typed tables, with a quarantine for unparseable records.
 
-Lines are read as text and parsed with `from_csv`, so each parsed record
-keeps its raw line. Columns bind by header name (any order; extra columns
-are ignored). The text 'NaN' means a missing value. A line with a field
-that is set but does not parse as its declared type goes to the
-quarantine with its table name, the failing field and the raw line.
+Columns bind by header name (any order; extra columns are ignored). The text
+'NaN' means a missing value. A quoted field may hold line breaks, so a record
+may span lines. A record with a field that is set but does not parse as its
+declared type goes to the quarantine with its table name, the failing field and
+its raw text.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourneycast.session import cut_lineage
 from tourneycast.sources.tables import SCHEMAS
 
 MISSING_TEXT = "NaN"
+RAW = "_raw_text"  # the text of a record that does not parse
 
 # Standard CSV quoting: a quote inside a quoted field is written twice.
 CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
@@ -26,56 +28,52 @@ CSV_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"'}
 class Ingested:
     table: str
     loaded: DataFrame       # typed rows, declared column order
-    quarantined: DataFrame  # table_name, reason, raw_line
-    lines: DataFrame        # every data line with its verdict
+    quarantined: DataFrame  # table_name, reason, raw_text
+    records: DataFrame      # every data record with its verdict
 
 
 def _header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(header=True, **CSV_OPTIONS).csv(path).columns
 
 
+def _reasons(refused: DataFrame, header: list[str], declared: dict[str, str]) -> DataFrame:
+    """`refused` (raw_text) with `reason`: what is wrong with the record, field by field."""
+    fields = ", ".join(f"`{c}` STRING" for c in header)
+    parsed = F.from_csv("raw_text", f"{fields}, `{RAW}` STRING", {**CSV_OPTIONS, "columnNameOfCorruptRecord": RAW})
+    found = [F.when(F.col(f"r.{RAW}").isNotNull(), F.lit("wrong number of fields"))]
+    found += [F.when((F.col(f"r.`{c}`") != MISSING_TEXT) & F.expr(f"try_cast(r.`{c}` AS {t}) IS NULL"),
+                     F.concat(F.lit(f"{c} is not {t}: "), F.col(f"r.`{c}`")))
+              for c, t in declared.items() if t != "string"]
+    return refused.withColumn("r", parsed).select("raw_text", F.concat_ws("; ", F.array_compact(F.array(*found))).alias("reason"))
+
+
 def ingest_csv(spark: SparkSession, path: str, table: str) -> Ingested:
-    """Parse one headed CSV feed (a file or folder of part files)."""
+    """Parse one headed CSV feed (a file or folder of part files), once.
+
+    Since a record may span lines, each file is read by one task: deliver large
+    feeds as part files. The parsed records are checkpointed, so that the loaded
+    rows, the quarantine and the counts come from the same pass over the text.
+    """
     header = _header(spark, path)
     declared = SCHEMAS[table]
     missing = [c for c in declared if c not in header]
     if missing:
         raise ValueError(f"{table}: header lacks {missing}")
-    raw_schema = ", ".join(f"`{c}` STRING" for c in header)
-    # The parser fills `_malformed` if a line has too few or too many fields.
-    # The parser takes a new buffer for every line: a small one (it refills) instead of 1M characters.
-    parsed = F.from_csv("value", f"{raw_schema}, `_malformed` STRING",
-                        {**CSV_OPTIONS, "columnNameOfCorruptRecord": "_malformed", "inputBufferSize": "4096"})
-    is_header = F.forall(F.array(*[F.col(f"r.`{c}`").eqNullSafe(F.lit(c)) for c in header]), lambda same: same)
-    lines = (spark.read.text(path)
-             .filter(F.length("value") > 0)
-             .select(F.col("value").alias("raw_line"), parsed.alias("r"))
-             .filter(~is_header))
-    typed_cols = []
-    problems = [F.when(F.col("r._malformed").isNotNull(), F.lit("wrong number of fields"))]
-    for c, t in declared.items():
-        raw = F.col(f"r.`{c}`")
-        text = F.when(raw != MISSING_TEXT, raw)
-        value = F.expr(f"try_cast(r.`{c}` AS {t})") if t != "string" else raw
-        value = F.when(raw == MISSING_TEXT, F.lit(None).cast(t)).otherwise(value)
-        typed_cols.append(value.alias(c))
-        if t != "string":
-            problems.append(F.when(text.isNotNull() & value.isNull(),
-                                   F.concat(F.lit(f"{c} is not {t}: "), raw)))
-    reason = F.concat_ws("; ", F.array_compact(F.array(*problems))) if problems else F.lit("")
-    checked = lines.select("raw_line", *typed_cols, reason.alias("_reason"))
-    ok = F.col("_reason") == ""
-    loaded = checked.filter(ok).select(*declared)
-    quarantined = checked.filter(~ok).select(F.lit(table).alias("table_name"),
-                                             F.col("_reason").alias("reason"), "raw_line")
-    return Ingested(table, loaded, quarantined, checked.select(ok.alias("ok")))
+    schema = ", ".join(f"`{c}` {declared.get(c, 'string')}" for c in header)
+    records = cut_lineage(
+        spark.read.schema(f"{schema}, `{RAW}` STRING")
+        .options(header=True, multiLine=True, nullValue=MISSING_TEXT, columnNameOfCorruptRecord=RAW, **CSV_OPTIONS).csv(path))
+    ok = F.col(RAW).isNull()
+    refused = _reasons(records.filter(~ok).select(F.col(RAW).alias("raw_text")), header, declared)
+    return Ingested(table, records.filter(ok).select(*declared),
+                    refused.select(F.lit(table).alias("table_name"), "reason", "raw_text"), records.select(ok.alias("ok")))
 
 
 def ingest_report(parts: list[Ingested]) -> DataFrame:
     """rows_read, rows_loaded, rows_quarantined per table, in one pass each."""
     out = None
     for p in parts:
-        counts = p.lines.agg(F.count(F.lit(1)).alias("rows_read"),
+        counts = p.records.agg(F.count(F.lit(1)).alias("rows_read"),
                              F.count_if("ok").alias("rows_loaded"),
                              F.count_if(~F.col("ok")).alias("rows_quarantined"))
         row = counts.select(F.lit(p.table).alias("table_name"), "*")
