@@ -128,7 +128,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
             yield batch.set_column(batch.schema.get_field_index("removed"), "n_removed", n)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return (docs.join(found.hint("merge"), docs.doc_id == found.edited_id, "left").drop("edited_id")
+    return (docs.join(found.hint("merge"), docs.doc_id == found.edited_id, "left").drop(found.edited_id)
             .mapInArrow(cut, f"{schema}, n_removed long"))
 
 

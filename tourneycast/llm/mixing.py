@@ -133,11 +133,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: int
     settled = stored(pool.groupBy("source").applyInPandas(_settle, "doc_id long, settled long")
                      .groupBy("doc_id").agg(F.max("settled").alias("settled"))
                      .withColumnRenamed("doc_id", "settled_id"))
-    columns = [docs[c] for c in docs.columns]
-    return (docs.withColumn("size", size)
+    # Packed into one column, the caller's columns cannot clash with those of the joined tables.
+    return (docs.select("doc_id", "source", size.alias("size"), F.struct("*").alias("row"))
             .join(tilts, F.col("source").eqNullSafe(F.col("tilted")))
             .join(settled, F.col("doc_id") == F.col("settled_id"), "left")
-            .select(*columns, "size", "source_size", "target",
+            .select("row.*", "size", "source_size", "target",
                     F.coalesce("settled", F.floor(rate + chance)).cast("long").alias("copies")))
 
 

@@ -1,6 +1,7 @@
 """Document quality by co-training two views.
 
-The text view sees which words a document holds; the page view sees its
+The text view sees which words a document holds and which
+beginnings of words it repeats, since inflected forms are rare one by one; the page view sees its
 metadata and layout (source, language, length, shares of capitals, symbols,
 digits and distinct words). Each is a logistic model over hashed yes/no
 features. Over a few rounds each view labels the unlabelled documents it is
@@ -24,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourneycast.llm.tables import documents, stored
-from tourneycast.llm.words import LETTERS, SPACE, hash_words, pieces, text_bytes
+from tourneycast.llm.tables import documents, stored, unused_name
+from tourneycast.llm.words import LETTERS, SPACE, hash_words, mix, pieces, text_bytes
 
 LABELLED_ROWS = 8000
 POOL_ROWS = 4000
@@ -33,6 +34,8 @@ ROUNDS = 3
 SURE = 0.98
 SURE_ROWS = 20
 WORD_BITS = 18
+STEM = 5
+REPEATS = 3
 MIN_TIE = 5.0
 BINS = 12
 LAYOUT = ("bytes", "capitals", "symbols", "digits", "lines", "distinct", "word_length")
@@ -40,18 +43,33 @@ LAYOUT = ("bytes", "capitals", "symbols", "digits", "lines", "distinct", "word_l
 _CAPITAL, _DIGIT = np.zeros(256, bool), np.zeros(256, bool)
 _CAPITAL[65:91] = True
 _DIGIT[48:58] = True
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[65:91] += 32
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[33:127] = True
 _SYMBOL[[*range(48, 58), *range(65, 91), *range(97, 123), *b".,'\"-?!;:()"]] = False
 
 
+def _stems(letters: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Bucket of the first `STEM` bytes of each word, or -1 for a shorter word."""
+    padded = np.append(_FOLDED[letters], np.full(STEM, 32, np.uint8))
+    stem, whole = np.zeros(len(start), np.uint64), np.ones(len(start), bool)
+    for k in range(STEM):
+        byte = padded[start + k]
+        stem = stem * np.uint64(256) + byte
+        whole &= ~SPACE[byte]
+    return np.where(whole, (mix(stem) >> np.uint64(64 - WORD_BITS)).astype(np.int32), -1)
+
+
 def _views(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct word buckets and layout figures of each text."""
+    """Distinct buckets of words and of repeated stems, and layout figures, of each text."""
     data, bounds = text_bytes(column)
     for a, b in pieces(bounds):
         part, edges = data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]
-        words, text, _ = hash_words(LETTERS[part], edges)
+        letters = LETTERS[part]
+        words, text, start = hash_words(letters, edges)
         buckets = (words >> np.uint64(64 - WORD_BITS)).astype(np.int32)
+        stems = _stems(letters, start)
         ends = np.searchsorted(text, np.arange(b - a + 1))
         shares = []
         for kind in (_CAPITAL, _SYMBOL, _DIGIT, SPACE):
@@ -60,8 +78,10 @@ def _views(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         breaks = np.searchsorted(np.flatnonzero(part == 10), edges)
         for i in range(b - a):
             found = np.unique(buckets[ends[i]:ends[i + 1]])
+            stem, times = np.unique(stems[ends[i]:ends[i + 1]], return_counts=True)
+            repeated = stem[(times >= REPEATS) & (stem >= 0)]
             size, n = max(int(edges[i + 1] - edges[i]), 1), max(int(ends[i + 1] - ends[i]), 1)
-            yield found, np.array([np.log(size), shares[0][i] / size, shares[1][i] / size, shares[2][i] / size,
+            yield np.union1d(found, repeated), np.array([np.log(size), shares[0][i] / size, shares[1][i] / size, shares[2][i] / size,
                                    (breaks[i + 1] - breaks[i]) / n, len(found) / n ** 0.8,
                                    (size - shares[3][i]) / n], np.float64)
 
@@ -236,19 +256,20 @@ def score_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.5
     """Every row of `docs` with score, text_score, page_score and wanted."""
     docs = docs.drop("score", "text_score", "page_score", "wanted")
     columns = docs.columns
+    slots = [unused_name(docs, c) for c in ("source_slot", "lang_slot")]
     added = ["score", "text_score", "page_score"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, layout = zip(*_views(batch["text"]), strict=True) if len(batch) else ((), ())
-            names = np.c_[batch["source_slot"].to_numpy(), batch["lang_slot"].to_numpy()]
+            names = np.c_[*(batch[c].to_numpy() for c in slots)]
             page = _page_features(np.array(layout).reshape(-1, len(LAYOUT)), names, model.edges)
             scores = model.score(list(words), page) if len(batch) else np.zeros((0, 3))
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in columns), *(pa.array(scores[:, j]) for j in range(3))], [*columns, *added])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return (docs.select("*", *_names(docs)).mapInArrow(score, f"{schema}, score double, text_score double, page_score double")
+    return (docs.select("*", *(x.alias(c) for x, c in zip(_names(docs), slots, strict=True))).mapInArrow(score, f"{schema}, score double, text_score double, page_score double")
             .withColumn("wanted", F.col("score") >= threshold))
 
 

@@ -37,3 +37,11 @@ def stored(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
 def documents(spark, folder: str) -> DataFrame:
     """The `documents` table of a data folder."""
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, lengthened until `df` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
