@@ -1,16 +1,18 @@
-"""Benchmark items inside documents, by the shingles of item-sized windows.
+"""Benchmark items inside documents, by SimHash fingerprints of item-sized windows.
 
 Documents are read in windows of an item's length; one that is a little shorter
 than an item is a window as a whole. Window and item are compared
 on their five-word shingles, each weighted by how often it occurs: the sum of
 smaller weights over the sum of larger ones must reach `SIMILARITY`.
 
-Two lists that similar share at least that part of either one's shingles. So if
-both are sorted by hash, they have a value in common among the first few, one
-more than may be missing. A join on (length, value) of those finds every pair
-that can reach the similarity, and only such pairs are compared.
+Candidates come from fingerprints: each bit is the one that most shingles of the
+window have in that place, so similar windows differ in few bits. Fingerprints
+are cut into blocks. Two that differ in at most `RADIUS` bits differ in at most
+`FLIPS` bits of some block, so a join of windows with all such neighbours of the
+items' blocks finds every one of these pairs. At a similarity of exactly 0.8
+about 15 % of the bits differ, and the radius is 32 %.
 
-Only windows that can reach that similarity are joined. A table of
+Only windows that can reach the similarity get a fingerprint. A table of
 fixed size, one slot per shingle hash, holds the length of the item that has
 the shingle (or `SEVERAL`); a window must find its own length in enough slots.
 
@@ -30,21 +32,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourneycast.llm.tables import documents, stored
-from tourneycast.llm.words import LETTERS, MULTIPLIER, hash_words, mix, pieces, powers, shingles, text_bytes
+from tourneycast.llm.words import LETTERS, MULTIPLIER, hash_words, mix, pieces, shingles, text_bytes
 
 WIDTH = 5
 SIMILARITY = 0.8
 SLOT_BITS = 22
 SEVERAL = 65535
-SCHEMA = "id long, length int, print long, first array<long>, shingles binary"
+BLOCKS = 8
+BLOCK_BITS = 12
+FLIPS = 3
+RADIUS = BLOCKS * (FLIPS + 1) - 1
+WINDOW_SHINGLES = 1 << 17    # fingerprinted at a time
+SCHEMA = "id long, length int, print array<int>, shingles binary"
 
 
-def described(lists: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """A hash of each row of shingles, whatever their order, and those that a similar list must share one of."""
-    lists = np.sort(lists, axis=1)
-    size = lists.shape[1]
-    first = size - int(np.ceil(SIMILARITY * size - 1e-9)) + 1
-    return mix((lists * powers(MULTIPLIER, size)).sum(1, dtype=np.uint64)).view(np.int64), [x.tobytes() for x in lists[:, :first]]
+def fingerprints(lists: np.ndarray) -> np.ndarray:
+    """SimHash of each row of shingles, one number per block of bits."""
+    values = np.stack([mix(lists), mix(lists ^ np.uint64(MULTIPLIER))], axis=2)
+    bits = np.unpackbits(values.view(np.uint8), axis=2)[:, :, :BLOCKS * BLOCK_BITS]
+    most = 2 * bits.sum(1, dtype=np.int64) > lists.shape[1]
+    return most.reshape(len(lists), BLOCKS, BLOCK_BITS) @ (1 << np.arange(BLOCK_BITS))
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -59,18 +66,17 @@ def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _listed(rows: list, batch: pa.RecordBatch, key: str) -> pa.RecordBatch:
-    at, length, prints, first, values = zip(*rows, strict=True) if rows else ((), (), (), (), ())
+    at, length, prints, values = zip(*rows, strict=True) if rows else ((), (), (), ())
     return pa.RecordBatch.from_arrays(
-        [batch[key].take(pa.array(at, pa.int64())), pa.array(length, pa.int32()), pa.array(prints, pa.int64()),
-         pa.array([np.unique(np.frombuffer(x, np.int64)) for x in first], pa.list_(pa.int64())),
-         pa.array(values, pa.binary())], ["id", "length", "print", "first", "shingles"])
+        [batch[key].take(pa.array(at, pa.int64())), pa.array(length, pa.int32()), pa.array(prints, pa.list_(pa.int32())),
+         pa.array(values, pa.binary())], ["id", "length", "print", "shingles"])
 
 
 def benchmark_prints(benchmark: DataFrame) -> DataFrame:
-    """id, length in words, hash, first shingles and all shingles of each item."""
+    """id, length in words, fingerprint and shingles of each item."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, len(value) + WIDTH - 1, *(x[0] for x in described(value[None])), value.tobytes())
+            rows = [(i, len(value) + WIDTH - 1, fingerprints(value[None])[0], value.tobytes())
                     for i, value in _texts(batch["text"])]
             yield _listed(rows, batch, "item_id")
     return (benchmark.filter("item_id is not null").select("item_id", F.lower("text").alias("text"))
@@ -93,7 +99,7 @@ def length_slots(items: DataFrame) -> np.ndarray:
 
 
 def candidate_windows(docs: DataFrame, slots: np.ndarray, lengths: np.ndarray) -> DataFrame:
-    """id, length, hash, first shingles and all shingles of the windows that may match an item of their length."""
+    """id, length, fingerprint and shingles of the windows that may match an item of their length."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -108,10 +114,9 @@ def candidate_windows(docs: DataFrame, slots: np.ndarray, lengths: np.ndarray) -
                     span = min(full, len(value))
                     total = np.concatenate([[0], np.cumsum((held == min(length, SEVERAL)) | (held == SEVERAL))])
                     starts = np.flatnonzero(total[span:] - total[:-span] >= SIMILARITY * full)
-                    for part in np.array_split(starts, len(starts) // 4096 + 1) if len(starts) else ():
-                        prints, first = described(np.lib.stride_tricks.sliding_window_view(value, span)[part])
-                        rows += [(i, length, p, f, value[s:s + span].tobytes())
-                                 for s, p, f in zip(part, prints, first, strict=True)]
+                    for part in np.array_split(starts, len(starts) * span // WINDOW_SHINGLES + 1) if len(starts) else ():
+                        prints = fingerprints(np.lib.stride_tricks.sliding_window_view(value, span)[part])
+                        rows += [(i, length, p, value[s:s + span].tobytes()) for s, p in zip(part, prints, strict=True)]
                 if len(rows) > 20_000:
                     yield _listed(rows, batch, "doc_id")
                     rows = []
@@ -120,9 +125,16 @@ def candidate_windows(docs: DataFrame, slots: np.ndarray, lengths: np.ndarray) -
             .mapInArrow(scan, SCHEMA))
 
 
-def _keys(lists: DataFrame) -> DataFrame:
-    """One row per list of shingles and first shingle."""
-    return lists.select("length", "print", "first").distinct().select("length", "print", F.explode("first").alias("value"))
+def close_prints(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """length, print and item_print of all fingerprints of equal length that differ in at most RADIUS bits."""
+    masks = F.filter(F.sequence(F.lit(0), F.lit((1 << BLOCK_BITS) - 1)), lambda m: F.bit_count(m) <= FLIPS)
+    seen = windows.select("length", "print").distinct().select("length", "print", F.posexplode("print").alias("block", "value"))
+    near = (items.select("length", F.col("print").alias("item_print")).distinct()
+            .select("length", "item_print", F.posexplode("item_print").alias("block", "own"))
+            .select("length", "item_print", "block", F.explode(F.transform(masks, lambda m: F.col("own").bitwiseXOR(m))).alias("value")))
+    apart = F.aggregate(F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    return (seen.join(near, ["length", "block", "value"]).filter(apart <= RADIUS)
+            .select("length", "print", "item_print").distinct())
 
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -137,9 +149,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = np.sort([r["length"] for r in items.select("length").distinct().collect()])
     slots = length_slots(items)
     windows = stored(candidate_windows(docs, slots, lengths if len(lengths) else np.array([1 << 30])))
-    near = (_keys(windows).join(_keys(items).withColumnRenamed("print", "item_print"), ["length", "value"])
-            .select("length", "print", "item_print").distinct())
-    pairs = (windows.join(near, ["length", "print"])
+    pairs = (windows.join(close_prints(windows, items), ["length", "print"])
              .join(items.select(F.col("id").alias("item_id"), "length", F.col("print").alias("item_print"),
                                 F.col("shingles").alias("item_shingles")), ["length", "item_print"])
              .select(F.col("id").alias("doc_id"), "item_id", "shingles", "item_shingles"))

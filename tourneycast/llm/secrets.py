@@ -1,7 +1,7 @@
 """Secret scan: known credential shapes, plus strings that are new to a compressor.
 
 Known shapes are assignments to secret-like names, access-key ids and long
-hexadecimal runs. Beyond them, a mixed string close behind a sensitive word is
+hexadecimal runs. Beyond them, a long string with a letter close behind a sensitive word is
 a candidate, and its novelty is measured: a zstandard compressor primed with
 an identifier dictionary compresses the text around the candidate with and
 without it. Identifiers and words cost few extra bytes; a random secret costs
@@ -34,6 +34,7 @@ SENSITIVE = re.compile(r"passw|pwd|secret|token|key|credential|auth|bearer|priva
 REACH = 48
 AROUND = 400
 NOVELTY = 0.8
+LETTERS_NOVELTY = 0.9    # for strings without a digit, which are mostly identifiers and words
 
 # Names common in source code and configuration files, to prime the compressor.
 IDENTIFIERS = (
@@ -68,12 +69,13 @@ def find_secrets(text: str, meter: NoveltyMeter) -> list[tuple[int, str, int]]:
     known = sorted(found)
     for m in CANDIDATE.finditer(text):
         value = m.group()
-        if value.isalpha() or not any(c.isdigit() for c in value) or not any(c.isalpha() for c in value):
+        if not any(c.isalpha() for c in value):
             continue
+        least = NOVELTY if any(c.isdigit() for c in value) else LETTERS_NOVELTY
         start, end = m.span()
         if (SENSITIVE.search(text, max(0, start - REACH), start)
                 and not any(a < end and start < b for a, _, b in known)
-                and meter.share(text, start, end) >= NOVELTY):
+                and meter.share(text, start, end) >= least):
             found.append((start, 3, end))
     return [(a, KINDS[kind], b) for a, kind, b in sorted(found)]
 
