@@ -133,7 +133,8 @@ def close_prints(windows: DataFrame, items: DataFrame) -> DataFrame:
             .select("length", "item_print", F.posexplode("item_print").alias("block", "own"))
             .select("length", "item_print", "block", F.explode(F.transform(masks, lambda m: F.col("own").bitwiseXOR(m))).alias("value")))
     apart = F.aggregate(F.zip_with("print", "item_print", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
-    return (seen.join(near, ["length", "block", "value"]).filter(apart <= RADIUS)
+    # Neighbours grow with the benchmark, which the planner cannot foresee: never broadcast them.
+    return (seen.join(near.hint("merge"), ["length", "block", "value"]).filter(apart <= RADIUS)
             .select("length", "print", "item_print").distinct())
 
 
