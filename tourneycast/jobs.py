@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tourneycast.functions import edition_year, era_bin, stage_label
 from tourneycast.functions import stage_ordinal as stage_ordinal_of
-from tourneycast.operators import careers, quality, ratings, rollups, squads
+from tourneycast.operators import careers, mending, quality, ratings, rollups, squads
 from tourneycast.operators import roster as rosters
 from tourneycast.operators.scope import in_scope_editions, scope_rows
 from tourneycast.plans import forecast as FC
@@ -270,6 +270,14 @@ def goal_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return quality.goal_reconciliation(feeds.appearances, feeds.goals)
 
 
+def mended_appearances(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The appearance feed corrected from the match records, written as a table that jobs can read in its place."""
+    feeds = open_feeds(spark, folder)
+    path = f"{out_dir or FC.new_run_folder(spark)}/team_appearances.parquet"
+    mending.mended_appearances(feeds.appearances, feeds.matches, feeds.teams).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def team_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return quality.team_name_history(open_feeds(spark, folder).appearances)
 

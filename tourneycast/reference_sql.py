@@ -7,7 +7,7 @@ under their own names, and states what the Spark job of the same name in
 
 from __future__ import annotations
 
-from tourneycast.operators import careers, quality, rollups, squads
+from tourneycast.operators import careers, mending, quality, rollups, squads
 from tourneycast.operators.scope import ED_SQL, EDITION_SCOPE_SQL, SCOPED_FEEDS_SQL
 from tourneycast.plans import panel
 
@@ -65,6 +65,7 @@ def all_sql() -> dict[str, str]:
     out["mirror_consistency"] = quality.MIRROR_CONSISTENCY_SQL
     out["goal_reconciliation"] = quality.GOAL_RECONCILIATION_SQL
     out["squad_scoring_features"] = squads.SQUAD_SCORING_FEATURES_SQL
+    out["mended_appearances"] = mending.MENDED_APPEARANCES_SQL
     out["team_name_history"] = quality.TEAM_NAME_HISTORY_SQL
     out["team_code_conflicts"] = quality.TEAM_CODE_CONFLICTS_SQL
     out["era_scoring_summary"] = r(quality.ERA_SCORING_SUMMARY_SQL)
