@@ -5,7 +5,8 @@ persisted once and reused by every fit). Members are independent, so they
 are submitted concurrently from driver threads; each fit is itself a
 distributed MLlib job. Given a cache key for the state of the input, fitted
 ensembles are kept for the life of the process, so a holdout report and the
-member reports of the same split share one set of fits.
+member reports of the same split share one set of fits. Where a folder for
+models is set (see `saved`), later processes load them too.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.storagelevel import StorageLevel
 
 from tourneycast.models import learners as L
 from tourneycast.models.labels import class_weights, observed_labels
+from tourneycast.models.saved import load_member, save_member
 from tourneycast.plans.panel import FEATURE_COLUMNS
 
 MAX_PARALLEL_FITS = 8
@@ -80,19 +82,9 @@ def cache_id(key: object, regressors: tuple[L.Member, ...], classifiers: tuple[L
     return (key, repr(regressors), repr(classifiers))
 
 
-def fit_ensembles(train_full: DataFrame, labels: list[str],
-                  regressors: tuple[L.Member, ...] | None = None,
-                  classifiers: tuple[L.Member, ...] | None = None,
-                  cache_key: tuple | None = None) -> Ensembles:
-    """Fit every member on `train_full` (feature rows with both targets)."""
-    regressors = L.REGRESSORS if regressors is None else regressors
-    classifiers = L.CLASSIFIERS if classifiers is None else classifiers
-    key = None
-    if cache_key is not None:
-        key = cache_id(cache_key, regressors, classifiers)
-        with _LOCK:
-            if key in _CACHE:
-                return _CACHE[key]
+def _fit_members(train_full: DataFrame, labels: list[str], members: list[L.Member],
+                 parts: int) -> tuple[list[L.FittedRegressor | L.FittedClassifier], int]:
+    """Fit all `members` at once on one cached table; also its row count."""
     weights = class_weights(train_full).select("stage_label", F.col("weight").alias(L.WEIGHT))
     train = (with_stage_index(assemble(train_full), labels)
              .withColumn(L.GOALS, F.col("total_goals").cast("double"))
@@ -101,19 +93,45 @@ def fit_ensembles(train_full: DataFrame, labels: list[str],
              .select(L.FEATURES, L.GOALS, L.STAGE_INDEX, L.WEIGHT))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     n = train.count()
-    parts = int(train.sparkSession.conf.get(PARTITIONS_CONF, str(DEFAULT_PARTITIONS)))
     cached = train
     if parts < train.rdd.getNumPartitions():
         train = cached.coalesce(parts)
     present = sorted(int(r[0]) for r in train.select(L.STAGE_INDEX).distinct().collect())
-    with ThreadPoolExecutor(MAX_PARALLEL_FITS) as pool:
-        reg_f = [pool.submit(L.fit_regressor, m, train) for m in regressors]
-        inner = ThreadPoolExecutor(MAX_PARALLEL_FITS)
-        cls_f = [pool.submit(L.fit_classifier, m, train, labels, present, inner)
-                 for m in classifiers]
-        fitted = Ensembles(labels, [f.result() for f in reg_f], [f.result() for f in cls_f], n)
-        inner.shutdown()
+    # The binary fits of a classifier have a pool of their own, since the member that waits for them holds a thread.
+    with ThreadPoolExecutor(MAX_PARALLEL_FITS) as pool, ThreadPoolExecutor(MAX_PARALLEL_FITS) as inner:
+        jobs = [pool.submit(L.fit_regressor, m, train) if m.target == "goals"
+                else pool.submit(L.fit_classifier, m, train, labels, present, inner) for m in members]
+        fitted = [job.result() for job in jobs]
     cached.unpersist()
+    return fitted, n
+
+
+def fit_ensembles(train_full: DataFrame, labels: list[str],
+                  regressors: tuple[L.Member, ...] | None = None,
+                  classifiers: tuple[L.Member, ...] | None = None,
+                  cache_key: tuple | None = None) -> Ensembles:
+    """Fit every member on `train_full` (feature rows with both targets)."""
+    regressors = L.REGRESSORS if regressors is None else regressors
+    classifiers = L.CLASSIFIERS if classifiers is None else classifiers
+    key = None
+    if cache_key is not None:
+        key = cache_id(cache_key, regressors, classifiers)
+        with _LOCK:
+            if key in _CACHE:
+                return _CACHE[key]
+    spark = train_full.sparkSession
+    parts = int(spark.conf.get(PARTITIONS_CONF, str(DEFAULT_PARTITIONS)))
+    state = None if cache_key is None else (cache_key, tuple(labels), tuple(FEATURE_COLUMNS), parts)
+    members = (*regressors, *classifiers)
+    ready = {m.name: kept for m in members if (kept := load_member(spark, m, state))}
+    missing = [m for m in members if m.name not in ready]
+    if missing:
+        new, n = _fit_members(train_full, labels, missing, parts)
+        for one in new:
+            save_member(spark, one, n, state)
+            ready[one.member.name] = one, n
+    fitted = Ensembles(labels, [ready[m.name][0] for m in regressors], [ready[m.name][0] for m in classifiers],
+                       max((n for _, n in ready.values()), default=0))
     if key is not None:
         with _LOCK:
             _CACHE[key] = fitted
