@@ -29,6 +29,13 @@ def test_a_team_seen_only_as_opponent_and_no_rows(spark):
     assert team_strength_ratings(make(spark, "team_appearances", [])).count() == 0
 
 
+def test_steps_do_not_multiply_the_size_that_the_planner_expects(spark):
+    rows = [_result(k, a, b, k % 4) for k, (a, b) in enumerate(["AB", "BA", "AC", "CB", "CD", "DA"])]
+    ratings = team_strength_ratings(make(spark, "team_appearances", rows))
+    size = ratings._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert len(str(size)) < 60
+
+
 def test_ratings_satisfy_both_equations(spark, sf001):
     got = {r.team_id: r for r in jobs.team_strength_ratings(spark, sf001).collect()}
     met, faced, scored, allowed = ({t: 1.0 for t in got} for _ in range(4))

@@ -1,37 +1,10 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Tables that the corpus operators read and store."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from tourneycast.session import ensure_checkpoint_dir
-
-
-ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-
-def stored(df: DataFrame, batch_rows: int | None = None) -> DataFrame:
-    """Write a table as Parquet under the checkpoint folder and read it back.
-
-    `batch_rows` limits the rows that reach Python at once while it is written,
-    for tables with whole texts in several columns.
-
-    Lost executors then cost only the running stage, several readers do not
-    compute the table again, and the planner knows its size: a join broadcasts
-    it only below `spark.sql.autoBroadcastJoinThreshold`.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
-    before = spark.conf.get(ROWS_PER_BATCH)
-    try:
-        if batch_rows:
-            spark.conf.set(ROWS_PER_BATCH, str(batch_rows))
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(ROWS_PER_BATCH, before)
-    return spark.read.schema(df.schema).parquet(path)
+from tourneycast.session import stored as stored
 
 
 def documents(spark, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourneycast.session import cut_lineage
+from tourneycast.session import stored
 
 TOLERANCE = 1e-10
 SCALED_STEPS = 10
@@ -25,13 +25,15 @@ def team_strength_ratings(apps: DataFrame, tolerance: float = TOLERANCE) -> Data
     The equations are solved in turn, attack from concede and back. Every two such
     steps the logarithms are moved on along their trend, which takes a few dozen
     steps instead of thousands where groups of teams hardly meet. Matches are summed
-    per pairing first, so a team that plays everywhere is no hot key.
+    per pairing first, so a team that plays everywhere is no hot key. Every step is stored
+    as a table: a checkpoint would keep the planner's estimate of its size, which each join
+    multiplies until that number alone fills the memory.
     """
     pairs = (apps.groupBy("team_id", "opponent_id")
              .agg(F.count("*").alias("n"), F.sum(F.coalesce("goals_for", F.lit(0))).alias("goals")))
     scored = pairs.groupBy("team_id").agg((F.sum("goals") + 1).alias("scored"))
     allowed = pairs.groupBy("opponent_id").agg((F.sum("goals") + 1).alias("allowed"))
-    pairs = cut_lineage(pairs.join(scored, "team_id").join(allowed, "opponent_id"))
+    pairs = stored(pairs.join(scored, "team_id").join(allowed, "opponent_id"))
 
     def attack_against(concede: DataFrame) -> DataFrame:
         return (pairs.join(concede, "opponent_id").groupBy("team_id", "scored")
@@ -43,7 +45,7 @@ def team_strength_ratings(apps: DataFrame, tolerance: float = TOLERANCE) -> Data
         turned = (pairs.join(attack_against(concede), "team_id").groupBy("opponent_id", "allowed")
                   .agg(F.sum(F.col("n") * F.col("attack")).alias("met"))
                   .select("opponent_id", "allowed", "met", F.log(F.col("allowed") / (F.col("met") + 1)).alias("following")))
-        return cut_lineage(concede.join(turned, "opponent_id"))
+        return stored(concede.join(turned, "opponent_id"))
 
     concede = pairs.select("opponent_id", F.lit(0.0).alias("log_concede")).distinct()
     for turn in range(1000):
