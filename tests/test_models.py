@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tourneycast.models import ensemble as E
 from tourneycast.models import learners as L
 from tourneycast.models.labels import class_weights, label_index
 from tourneycast.models.metrics import rmse, weighted_f1
@@ -95,3 +96,20 @@ def test_metrics_agree_with_mllib_evaluators(spark):
     want = MulticlassClassificationEvaluator(labelCol="t", predictionCol="p",
                                              metricName="f1").evaluate(cls)
     assert abs(weighted_f1(cls, "t", "p") - want) < 1e-9
+
+
+def test_large_training_tables_get_more_partitions(spark, monkeypatch):
+    assert [E.training_partitions(n) for n in (0, 400_000, 400_001, 2_280_120)] == [4, 4, 5, 23]
+    seen = []
+
+    def fit(member, train):
+        seen.append(train.rdd.getNumPartitions())
+        return L.FittedRegressor(member, None)
+
+    monkeypatch.setattr(L, "fit_regressor", fit)
+    monkeypatch.setattr(E, "ROWS_PER_PARTITION", 10)
+    rows = spark.range(60).select(*[F.lit(1.0).alias(c) for c in E.FEATURE_COLUMNS],
+                                  F.col("id").alias("total_goals"), F.lit("group").alias("stage_label"))
+    for start in (rows.coalesce(1), rows.repartition(9)):
+        E.fit_ensembles(start, ["group"], (L.member("ridge_regressor"),), ())
+    assert seen == [6, 6]
