@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tourneycast.models import ensemble as E
 from tourneycast.models import learners as L
+from tourneycast.models.boosting import fit_boosted_trees
 from tourneycast.models.labels import class_weights, label_index
 from tourneycast.models.metrics import rmse, weighted_f1
 
@@ -113,3 +115,39 @@ def test_large_training_tables_get_more_partitions(spark, monkeypatch):
     for start in (rows.coalesce(1), rows.repartition(9)):
         E.fit_ensembles(start, ["group"], (L.member("ridge_regressor"),), ())
     assert seen == [6, 6]
+
+
+def test_boosted_trees_find_steps_and_ignore_how_rows_are_dealt(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1000, 3))
+    y = np.where(x[:, 0] > 0, 5.0, 1.0) + np.where(x[:, 1] > 0.5, 2.0, 0.0)
+    df = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], [L.FEATURES, L.GOALS])
+    settings = dict(maxIter=10, stepSize=0.25, maxDepth=2, maxBins=255)
+    errors = []
+    for parts in (1, 5):
+        model = fit_boosted_trees(df.repartition(parts), L.FEATURES, L.GOALS, 1, **settings)
+        errors.append(rmse(model.transform(df), L.GOALS, ["prediction"])["prediction"])
+    assert model.getNumTrees == 10 and max(errors) < 0.25 and abs(errors[0] - errors[1]) < 0.1
+
+
+def test_boosted_trees_equal_mllib_on_few_values(spark):
+    from pyspark.ml.regression import GBTRegressor
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 9, size=(2000, 4)).astype(float)
+    y = x[:, 0] * x[:, 1] - 3 * x[:, 2] + rng.normal(size=2000)
+    df = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x, y)], [L.FEATURES, L.GOALS])
+    settings = dict(maxIter=8, stepSize=0.1, maxDepth=3, minInstancesPerNode=20)
+    ours = fit_boosted_trees(df, L.FEATURES, L.GOALS, 1, **settings).transform(df)
+    theirs = GBTRegressor(featuresCol=L.FEATURES, labelCol=L.GOALS, **settings).fit(df).transform(
+        ours.withColumnRenamed("prediction", "ours"))
+    assert theirs.agg(F.max(F.abs(F.col("prediction") - F.col("ours")))).first()[0] < 1e-3
+
+
+def test_each_level_of_a_boosted_tree_is_one_job(spark):
+    rows = spark.range(20_000).select(F.array(*[(F.hash("id", F.lit(i)) % 100).cast("double") for i in range(8)]).alias("x"))
+    df = rows.select(array_to_vector("x").alias(L.FEATURES), F.element_at("x", 1).alias(L.GOALS))
+    spark.sparkContext.setJobGroup("fit", "boosted trees")
+    fit_boosted_trees(df, L.FEATURES, L.GOALS, 1, maxIter=6, stepSize=0.1, maxDepth=3)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("fit")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 18 <= len(jobs) <= 22
