@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tourneycast.models import boosting as B
 from tourneycast.models import ensemble as E
 from tourneycast.models import learners as L
 from tourneycast.models.boosting import fit_boosted_trees
@@ -151,3 +152,19 @@ def test_each_level_of_a_boosted_tree_is_one_job(spark):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("fit")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 18 <= len(jobs) <= 22
+
+
+def test_features_with_few_bins_are_counted_in_pairs(monkeypatch):
+    rng = np.random.default_rng(6)
+    bins, left = rng.integers(0, 32, (5, 4000)).astype(np.uint8), rng.normal(size=4000).astype(np.float32)
+    root, split = B.Tree([], [], np.zeros(0)), B.Tree([[0]], [[7]], np.zeros(0))
+    passes, count = [], np.bincount
+    monkeypatch.setattr(B.np, "bincount", lambda *args: passes.append(1) or count(*args))
+    for tree, slots, rows in ((root, [0], slice(None)), (split, [0, B.NO_SLOT], bins[0] <= 7)):
+        passes.clear()
+        (sums,) = B._sums(iter([B.Block((0, 0), bins, left)]), [], tree, np.array(slots, np.uint8), [0, 1, 2, 3, 4],
+                          32, 1.0, (1, 0))
+        assert len(passes) == 3
+        for f in range(5):
+            assert np.array_equal(sums[0, 0, f], count(bins[f][rows], minlength=32))
+            assert np.allclose(sums[0, 1, f], count(bins[f][rows], left[rows], 32), atol=1e-2)
