@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import pytest
 
+from tests.helpers import same_rows
 from tourneycast import jobs
+from tourneycast.sources.tables import open_feeds
 
 DATA_JOBS = [
     "edition_scope", "edition_year_parse", "stage_ordinal", "era_bins", "team_edition_totals",
@@ -50,3 +52,17 @@ def test_panel_dedupes_by_hash_without_checkpoint(spark, sf0001):
     plan = _plan(df).split("== Initial Plan ==")[0]
     assert plan.count("goals.parquet") == plan.count("penalty_kicks.parquet") == 1
     assert "SortAggregate" not in plan and "first(" not in plan and "Scan ExistingRDD" not in plan
+
+
+def test_model_rows_find_the_distinct_appearances_once(spark, sf0001, monkeypatch):
+    panel, plans = jobs.P.feature_panel, []
+
+    def seen(apps, goals, kicks):
+        plans.append(_plan(apps))
+        return panel(apps, goals, kicks)
+
+    monkeypatch.setattr(jobs.P, "feature_panel", seen)
+    rows = jobs._model_rows(open_feeds(spark, sf0001))
+    assert len(plans) == 1 and "team_appearances.parquet" not in plans[0] and "Aggregate" not in plans[0]
+    plain = jobs.P.history_features(open_feeds(spark, sf0001))
+    assert rows.columns == plain.columns and same_rows(rows.collect(), plain.collect())
