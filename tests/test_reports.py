@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tests.helpers import make
+from tests.helpers import make, men_editions, same_rows
+from tourneycast import jobs
 from tourneycast.functions.columns import STAGE_LABELS
 from tourneycast.operators import careers, quality
 from tourneycast.plans.panel import HISTORY_COLUMNS
@@ -84,3 +85,24 @@ def test_careers_and_template(spark):
     roster = make(spark, "forecast_roster", [dict(row_pos=0, entry_id="2026_NEW"), dict(row_pos=1, entry_id="2026_XYZ")])
     assert [tuple(r) for r in careers.template_align(roster, by_code).collect()] == [
         (0, "2026_NEW", "NEW", True, 3, 0), (1, "2026_XYZ", "XYZ", False, 0, 1)]
+
+
+def test_feature_shift_report_builds_one_panel(spark, tmp_path, monkeypatch):
+    """One panel serves both sides, with null teams and names, copies and a newcomer as in the single jobs."""
+    editions = ["WCX-1990", "WCX-1994", "WCX-1998"]
+    apps = [row for i, t in enumerate(editions) for a, b, scored in (("A", "B", i + 1), ("A", None, 2), ("B", "C", i))
+            for row in _pair(0, f"M{i}{b}", a, b, scored, 1, tournament_id=t, win=1)]
+    apps = [dict(r, appearance_id=i, team_name=None if r["team_id"] == "C" else f"Team {r['team_id']}") for i, r in enumerate(apps)]
+    goals = [dict(goal_id=g, tournament_id=editions[0], team_id=t, own_goal=0, minute_regulation=80) for g, t in ((1, "A"), (1, "A"), (2, None))]
+    kicks = [dict(kick_id=k, tournament_id=editions[1], team_id=t, converted=c) for k, t, c in ((1, "B", 1), (2, "B", None), (3, None, 1))]
+    roster = [dict(row_pos=i, team_name=n) for i, n in enumerate(["Team A", "Team B", "Newcomer", None])]
+    men_editions(spark, editions).write.parquet(f"{tmp_path}/tournaments.parquet")
+    for name, rows in (("team_appearances", apps + apps[:3]), ("goals", goals), ("penalty_kicks", kicks), ("forecast_roster", roster)):
+        make(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder, build, built = str(tmp_path), jobs.P.feature_panel, []
+    apart = quality.feature_shift_report(jobs.history_features(spark, folder), jobs.forecast_feature_rows(spark, folder),
+                                         jobs.P.FEATURE_COLUMNS).collect()
+    monkeypatch.setattr(jobs.P, "feature_panel", lambda *feeds: built.append(1) or build(*feeds))
+    report = jobs.feature_shift_report(spark, folder)
+    assert len(built) == 1 and "team_appearances" not in report._jdf.queryExecution().executedPlan().toString()
+    assert len(apart) == 32 and same_rows(report.collect(), apart)

Shift report: build the panel once for training and forecast rows (feature_shift_report)

Symptom: feature_shift_report shuffled 946 MB on ten times the sf0.1 tables, far more than it reads.
Evidence: The training rows, the career summaries and the latest values each joined the whole panel again, and each panel removed copies from the appearance feed three times at 70 MB a time.
Fix: Store the distinct appearances and the panel once, and build both sides of the report on that table. A panel can now be given to history_features and forecast_feature_rows; without one they work as before.
Effect: at 1 GB of input CPU 2669 -> 1376 s, shuffle 9.97 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.98 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 369 MB; at 6 GB of input CPU 9593 -> 4874 s, shuffle 65.60 -> 24.32 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 7.58 GB, longest task 45 -> 41 s, peak JVM execution memory of a task 705 -> 772 MB; with hot keys, at 1 GB of input CPU 2454 -> 1494 s, shuffle 10.17 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.04 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 445 -> 369 MB.

@@ -28,8 +28,8 @@ def _scoped_apps(feeds: Feeds) -> DataFrame:
     return scope_rows(feeds.appearances, feeds.tournaments, "appearance_id")
 
 
-def _full_features(spark: SparkSession, folder: str) -> DataFrame:
-    return P.history_features(open_feeds(spark, folder))
+def _full_features(spark: SparkSession, folder: str, panel: DataFrame | None = None) -> DataFrame:
+    return P.history_features(open_feeds(spark, folder), panel=panel)
 
 
 def _panel_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,9 +143,9 @@ def prior_consistency(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("hist_consistency", F.lit(0.0)).alias("hist_consistency")))
 
 
-def history_features(spark: SparkSession, folder: str) -> DataFrame:
+def history_features(spark: SparkSession, folder: str, panel: DataFrame | None = None) -> DataFrame:
     """The 32 training features per team and edition, with both targets."""
-    return P.history_features_view(_full_features(spark, folder))
+    return P.history_features_view(_full_features(spark, folder, panel))
 
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,9 +211,9 @@ def latest_values(spark: SparkSession, folder: str) -> DataFrame:
     return careers.latest_values(_panel_values(spark, folder))
 
 
-def forecast_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_feature_rows(spark: SparkSession, folder: str, panel: DataFrame | None = None) -> DataFrame:
     feeds = open_feeds(spark, folder)
-    full = P.panel_values(feeds)
+    full = P.panel_values(feeds, panel)
     return careers.forecast_rows(feeds.roster, careers.career_snapshot(full),
                                  careers.latest_values(full))
 
@@ -229,8 +229,10 @@ def roster_row_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_shift_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feature's values in training rows beside those in forecast rows."""
-    return quality.feature_shift_report(history_features(spark, folder), forecast_feature_rows(spark, folder), P.FEATURE_COLUMNS)
+    """Each feature's values in training rows beside those in forecast rows, both built on one stored panel."""
+    panel = P.stored_panel(open_feeds(spark, folder))
+    return quality.feature_shift_report(history_features(spark, folder, panel), forecast_feature_rows(spark, folder, panel),
+                                        P.FEATURE_COLUMNS)
 
 
 def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:

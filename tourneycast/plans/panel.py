@@ -17,6 +17,7 @@ from tourneycast.functions.columns import safe_divide
 from tourneycast.operators import rollups
 from tourneycast.operators.prefix import Prior, prior_aggregates
 from tourneycast.operators.scope import scope_rows
+from tourneycast.session import stored
 from tourneycast.sources.tables import Feeds
 
 KEY = ["tournament_id", "team_id", "team_name"]
@@ -79,6 +80,15 @@ def feature_panel(apps: DataFrame, goals: DataFrame, kicks: DataFrame) -> DataFr
             .na.fill(PANEL_DEFAULTS))
 
 
+def stored_panel(feeds: Feeds) -> DataFrame:
+    """The panel as a stored table, for jobs that build several results on it.
+
+    The distinct appearances are stored before, since four blocks of the panel read them.
+    """
+    apps, goals, kicks = scoped_feeds(feeds)
+    return stored(feature_panel(stored(apps), goals, kicks))
+
+
 def history_specs(kinds: set[str] | None = None) -> list[Prior]:
     """Prior-row aggregates behind the history features."""
     specs = [Prior("hist_appearances", "count")]
@@ -116,9 +126,12 @@ def finish_features(hist: DataFrame) -> DataFrame:
     return feats.na.fill(0, subset=numeric)
 
 
-def panel_values(feeds: Feeds) -> DataFrame:
-    """The panel without history features, numeric nulls as 0: enough for careers, labels and splits."""
-    panel = feature_panel(*scoped_feeds(feeds))
+def panel_values(feeds: Feeds, panel: DataFrame | None = None) -> DataFrame:
+    """The panel without history features, numeric nulls as 0: enough for careers, labels and splits.
+
+    `panel` is the feeds' panel where a job has it already.
+    """
+    panel = feature_panel(*scoped_feeds(feeds)) if panel is None else panel
     numeric = [f.name for f in panel.schema.fields
                if f.dataType.typeName() in ("integer", "long", "double", "float", "short")]
     return panel.na.fill(0, subset=numeric)
@@ -137,9 +150,9 @@ def history_features_view(full: DataFrame) -> DataFrame:
     return full.select(*cols)
 
 
-def history_features(feeds: Feeds, chunks: int | None = None) -> DataFrame:
-    """Raw feeds -> full feature frame (panel values, features, targets)."""
-    return feature_rows(feature_panel(*scoped_feeds(feeds)), chunks)
+def history_features(feeds: Feeds, chunks: int | None = None, panel: DataFrame | None = None) -> DataFrame:
+    """Raw feeds -> full feature frame (panel values, features, targets); `panel` as in `panel_values`."""
+    return feature_rows(feature_panel(*scoped_feeds(feeds)) if panel is None else panel, chunks)
 
 
 def point_in_time(feeds: Feeds, chunks: int | None = None) -> DataFrame:
